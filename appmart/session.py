@@ -64,22 +64,37 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for the stored tables derived from the input folder ``data_dir``.
 
     The folder name carries a digest of the input tables' paths, sizes and
-    modification times, so two input folders never share stored state and a
-    changed input starts afresh.
+    modification times and of the package's code, so two input folders never
+    share stored state and a changed input starts afresh. Setting
+    ``spark.appmart.run.tag`` gives a run its own folder.
     """
     base = checkpoint_dir(spark).rstrip("/")
     # getCheckpointDir appends a per-application folder; keep the stored
     # tables beside it so that later sessions find them again.
     root = base.rsplit("/", 1)[0] if "/" in base.rstrip("/") else base
-    digest = hashlib.sha1(_fingerprint(data_dir).encode("utf-8")).hexdigest()[:16]
+    tag = spark.conf.get("spark.appmart.run.tag", "") or ""
+    digest = hashlib.sha1((_fingerprint(data_dir) + tag).encode("utf-8")).hexdigest()[:16]
     return "/".join([root, "appmart", digest, *parts])
 
 
+def _code_digest() -> str:
+    """Digest of the package's source, so stored tables of older code are never reused."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode("utf-8"))
+                    h.update(f.read())
+    return h.hexdigest()
+
+
 def _fingerprint(data_dir: str) -> str:
     local = _strip_scheme(data_dir)
     if not os.path.isdir(local):
-        return data_dir
-    items = [os.path.abspath(local)]
+        return data_dir + "|" + _code_digest()
+    items = [os.path.abspath(local), _code_digest()]
     for name in sorted(os.listdir(local)):
         full = os.path.join(local, name)
         try:

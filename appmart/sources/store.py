@@ -1,11 +1,13 @@
-"""Stored tables that are replaced as a whole.
+"""Stored tables that jobs both read and replace.
 
 A table that a job both reads and replaces (a history, an incremental fact)
 cannot be overwritten in place: Spark would delete the files it is still
-reading. Each version is therefore written to its own folder and a small
-pointer file names the current one; readers follow the pointer. Writes are
-committed by Spark's file commit protocol before the pointer moves, so a
-stopped job leaves the previous version current.
+reading. Data is therefore written to new folders and a small pointer file
+lists the folders that make up the current table; readers follow the
+pointer. A new version replaces the list; an appended part extends it, so a
+load that only adds rows writes just those rows. Writes are committed by
+Spark's file commit protocol before the pointer moves, so a stopped job
+leaves the previous state current.
 """
 
 from __future__ import annotations
@@ -38,8 +40,12 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
         )
+        lines = []
         line = reader.readLine()
-        return None if line is None else str(line)
+        while line is not None:
+            lines.append(str(line))
+            line = reader.readLine()
+        return "\n".join(lines) if lines else None
     finally:
         stream.close()
 
@@ -59,21 +65,38 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the current version of a stored table, or None if nothing was stored yet."""
-    name = read_text_file(spark, f"{table_dir}/{POINTER}")
-    return None if not name else f"{table_dir}/{name}"
+def current_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders that make up the current table; empty if nothing was stored yet."""
+    text = read_text_file(spark, f"{table_dir}/{POINTER}")
+    return [] if not text else [f"{table_dir}/{name}" for name in text.split("\n") if name]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = current_version(spark, table_dir)
-    return None if version is None else spark.read.parquet(version)
+    """The current table, or None. Parts written with more columns give NULL in older parts."""
+    parts = current_parts(spark, table_dir)
+    if not parts:
+        return None
+    return spark.read.option("mergeSchema", "true").parquet(*parts)
 
 
-def write_version(df: DataFrame, table_dir: str, label: str) -> DataFrame:
-    """Write ``df`` as a new version named ``label``, make it current and return it read back."""
-    spark = df.sparkSession
+def _write_part(df: DataFrame, table_dir: str, label: str) -> str:
     folder = f"{label}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(f"{table_dir}/{folder}")
+    return folder
+
+
+def write_version(df: DataFrame, table_dir: str, label: str) -> DataFrame:
+    """Write ``df`` as the whole new table named ``label``, make it current and return it read back."""
+    spark = df.sparkSession
+    folder = _write_part(df, table_dir, label)
     write_text_file(spark, f"{table_dir}/{POINTER}", folder)
     return spark.read.parquet(f"{table_dir}/{folder}")
+
+
+def append_part(df: DataFrame, table_dir: str, label: str) -> DataFrame:
+    """Add the rows of ``df`` to the current table as a new part and return the whole table."""
+    spark = df.sparkSession
+    names = [p.rsplit("/", 1)[1] for p in current_parts(spark, table_dir)]
+    folder = _write_part(df, table_dir, label)
+    write_text_file(spark, f"{table_dir}/{POINTER}", "\n".join([*names, folder]))
+    return read_current(spark, table_dir)
