@@ -21,25 +21,21 @@ def apply_snapshot(history: DataFrame, run_names: DataFrame, run_time) -> DataFr
 
     A name without an open row opens one at ``run_time``; an open row whose
     name is absent is closed at ``run_time``; everything else is unchanged.
-    Applying the same run twice changes nothing.
+    Applying the same run twice changes nothing. Callers that apply many runs
+    should store the result after each run, which also cuts the lineage.
     """
     t = F.lit(run_time).cast("timestamp_ntz")
-    names = run_names.select("developer_name").distinct()
-    is_open = F.col("valid_to").isNull()
-    open_rows = history.where(is_open)
-    closed_rows = history.where(~is_open)
-    kept_open = open_rows.join(names, "developer_name", "left_semi")
-    newly_closed = open_rows.join(names, "developer_name", "left_anti").withColumn("valid_to", t)
-    opened = names.join(open_rows.select("developer_name"), "developer_name", "left_anti").select(
-        "developer_name", t.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")
+    names = run_names.select("developer_name").distinct().withColumn("_present", F.lit(True))
+    marked = history.join(names, "developer_name", "left")
+    closing = F.col("valid_to").isNull() & F.col("_present").isNull()
+    updated = marked.select(
+        "developer_name", "valid_from", F.when(closing, t).otherwise(F.col("valid_to")).alias("valid_to")
     )
-    columns = ["developer_name", "valid_from", "valid_to"]
-    return (
-        closed_rows.select(*columns)
-        .unionByName(kept_open.select(*columns))
-        .unionByName(newly_closed.select(*columns))
-        .unionByName(opened.select(*columns))
+    open_names = history.where(F.col("valid_to").isNull()).select("developer_name")
+    opened = names.join(open_names, "developer_name", "left_anti").select(
+        "developer_name", t.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")
     )
+    return updated.unionByName(opened)
 
 
 def history_from_runs(names_by_run: DataFrame) -> DataFrame:

@@ -205,3 +205,74 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
         workspace(spark, data_dir, SERVING, "dashboard_report_text")
     )
     return stored
+
+
+# Batch jobs -------------------------------------------------------------------
+
+def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per stored table with its row count, counted by Spark."""
+    frames = [
+        frame.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name, frame in tables.items()
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def refresh_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw records, then compute and store the app KPI and daily metric tables from the clean tables."""
+    apps = clean_apps(spark, data_dir)
+    reviews = clean_reviews(spark, data_dir)
+    kpis = store_table(spark, data_dir, SERVING, "app_kpis", kpi_ops.app_kpis(reviews, apps))
+    daily = store_table(spark, data_dir, SERVING, "daily_metrics", kpi_ops.daily_metrics(reviews))
+    return _row_counts(spark, {"clean_apps": apps, "clean_reviews": reviews, "app_kpis": kpis,
+                               "daily_metrics": daily})
+
+
+def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, serve, and store every dashboard dataset and the report; a failing step stops the run.
+
+    Steps run in order and each stores its table before the next starts, so
+    an exception leaves the earlier tables in place and names the failed step.
+    """
+    from appmart.plans import ingest
+
+    stored: dict[str, DataFrame] = {}
+
+    def step(name: str, build) -> DataFrame:
+        try:
+            stored[name] = store_table(spark, data_dir, SERVING, name, build())
+        except Exception as err:
+            raise RuntimeError(f"batch refresh stopped at step {name}") from err
+        return stored[name]
+
+    step("found_apps", lambda: ingest.search_app_ids(spark, data_dir))
+    apps = step("clean_apps", lambda: _clean_apps(spark, data_dir))
+    (review_records,) = inputs(spark, data_dir, "review_records")
+    reviews = step("clean_reviews", lambda: clean_ops.clean_reviews(review_records, apps))
+    kpis = step("app_kpis", lambda: kpi_ops.app_kpis(reviews, apps))
+    daily = step("daily_metrics", lambda: kpi_ops.daily_metrics(reviews))
+    top = step("top_apps_by_volume", lambda: panels.top_apps_by_volume(kpis))
+    datasets = {
+        "quality_vs_popularity": lambda: panels.quality_vs_popularity(kpis),
+        "quadrant_thresholds": lambda: panels.quadrant_thresholds(kpis),
+        "market_share": lambda: panels.market_share(top),
+        "rating_histogram": lambda: kpi_ops.rating_histogram(reviews),
+        "top_performers": lambda: panels.top_performers(kpis),
+        "danger_zone": lambda: panels.danger_zone(kpis),
+        "rating_evolution": lambda: panels.rating_evolution(daily),
+        "volume_moving_average": lambda: panels.volume_moving_average(daily),
+        "review_momentum": lambda: panels.review_momentum(daily),
+        "rating_trend_line": lambda: panels.rating_trend_line(daily),
+        "winners": lambda: panels.winners(kpis),
+        "at_risk": lambda: panels.at_risk(kpis),
+        "dashboard_report": lambda: panels.dashboard_report(kpis, daily),
+    }
+    for name, build in datasets.items():
+        step(name, build)
+    panels.report_text(stored["dashboard_report"]).coalesce(1).write.mode("overwrite").text(
+        workspace(spark, data_dir, SERVING, "dashboard_report_text")
+    )
+    return _row_counts(spark, stored)

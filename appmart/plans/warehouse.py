@@ -194,23 +194,33 @@ def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {**stored, "dim_date": star.dim_date(spark)}
 
 
-def _upsert_stored(table: DataFrame | None, table_dir: str, delta: DataFrame, key: str, label: str) -> DataFrame:
+def _upsert_stored(table: DataFrame | None, table_dir: str, delta: DataFrame, key: str, label: str,
+                   mark_column: str = "_loaded_at"):
     """Upsert ``delta`` into a stored table, writing only the delta when no key collides.
 
-    The delta is written first; when its keys are all new and its columns
-    match, it becomes one more part of the table. Otherwise the table is
-    rewritten with the delta's rows replacing those of equal key.
+    The delta is written first as a folder of the table, then checked against
+    the table's keys; its largest ``mark_column`` is returned. With
+    all keys new and equal columns the folder becomes one more part of the
+    table; otherwise the table is rewritten with the delta's rows replacing
+    those of equal key. Returns the table and the delta's largest mark.
     """
     spark = delta.sparkSession
     if table is None:
-        return store.write_version(delta, table_dir, label)
-    part = store.write_version(delta, f"{table_dir}/_delta", label)
+        table = store.write_version(delta, table_dir, label)
+        return table, table.agg(F.max(mark_column)).first()[0]
+    part_dir = store.new_part_path(table_dir, label)
+    delta.write.mode("errorifexists").parquet(part_dir)
+    part = spark.read.parquet(part_dir)
     same_columns = [(f.name, f.dataType) for f in part.schema.fields] == [
         (f.name, f.dataType) for f in table.schema.fields
     ]
-    if same_columns and part.join(table.select(key), key, "left_semi").isEmpty():
-        return store.append_part(part, table_dir, label)
-    return store.write_version(inc.upsert_by_key(table, part, key), table_dir, label)
+    mark = part.agg(F.max(mark_column)).first()[0]
+    # The table's keys are probed against the delta's keys, so only the small delta is hashed.
+    collides = not table.select(key).join(part.select(key), key, "left_semi").isEmpty()
+    if same_columns and not collides:
+        store.adopt_part(spark, table_dir, part_dir)
+        return store.read_current(spark, table_dir), mark
+    return store.write_version(inc.upsert_by_key(table, part, key), table_dir, label), mark
 
 
 # Facts -------------------------------------------------------------------------
@@ -229,14 +239,28 @@ def _loads(landing: DataFrame) -> list:
     return [r[0] for r in landing.select("_loaded_at").distinct().orderBy("_loaded_at").collect()]
 
 
+def _load_label(load) -> str:
+    return load.strftime("%Y%m%dT%H%M%S")
+
+
+def _write_by_load(rows: DataFrame, folder: str) -> None:
+    """Write rows into one sub-folder per load time (``_load=<label>``); the files keep every column."""
+    label = F.date_format("_loaded_at", "yyyyMMdd'T'HHmmss")
+    rows.withColumn("_load", label).write.mode("errorifexists").partitionBy("_load").parquet(folder)
+
+
 def fact_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the landed loads one at a time with a high-water mark and an upsert by review id.
+    """Apply the landed loads in time order with a high-water mark and an upsert by review id.
 
     Staged reviews are computed once over everything landed: the earliest valid
     copy of a review never changes when later loads arrive, so the staging seen
-    after load k is exactly the staged rows loaded at or before load k. The
-    fact is stored after every load (a load that adds only new review ids is
-    appended as a part); a rerun resumes after the last stored load.
+    after load k is exactly the staged rows loaded at or before load k. With
+    the dimensions fixed during a run, the delta of each pending load is then
+    the staged rows of that load, so all pending deltas are computed in one
+    job, written one folder per load, and added to the table load by load:
+    the stored fact after every load is a list of folders, and a rerun resumes
+    after the last load recorded. If a delta would replace stored review ids,
+    the loads are applied one at a time with the upsert instead.
     """
     landing = _review_landing(spark, data_dir).table()
     dims = _dimensions(spark, data_dir)
@@ -245,19 +269,29 @@ def fact_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     applied = store.read_text_file(spark, progress_file)
     fact = store.read_current(spark, table_dir)
     loads = [load for load in _loads(landing) if applied is None or load.isoformat() > applied]
-    if loads or fact is None:
-        staged = store_table(spark, data_dir, WAREHOUSE, "stg_reviews", stg.stg_reviews(landing))
+    if not loads and fact is not None:
+        return fact
+    staged = store_table(spark, data_dir, WAREHOUSE, "stg_reviews", stg.stg_reviews(landing))
     mark = None if fact is None else fact.agg(F.max("_loaded_at")).first()[0]
-    for i, load in enumerate(loads):
-        seen = staged.where(F.col("_loaded_at") <= F.lit(load).cast("timestamp_ntz"))
-        delta = star.fact_rows(inc.high_water_delta(seen, mark), dims["dim_apps"], dims["dim_date"])
-        label = f"load-{load.strftime('%Y%m%dT%H%M%S')}"
-        if mark is None:
-            fact = store.write_version(delta, table_dir, label)
-        else:
-            fact = _upsert_stored(fact, table_dir, delta, "review_id", label)
-        mark = fact.agg(F.max("_loaded_at")).first()[0]
-        store.write_text_file(spark, progress_file, load.isoformat())
+    if loads:
+        pending = inc.high_water_delta(staged, mark).where(
+            F.col("_loaded_at") <= F.lit(loads[-1]).cast("timestamp_ntz")
+        )
+        delta = star.fact_rows(pending, dims["dim_apps"], dims["dim_date"])
+        collides = mark is not None and not (
+            fact.select("review_id").join(delta.select("review_id"), "review_id", "left_semi").isEmpty()
+        )
+        if collides:
+            return _fact_load_by_load(spark, staged, dims, fact, mark, loads, table_dir, progress_file)
+        batch_dir = store.new_part_path(table_dir, f"loads-{_load_label(loads[0])}-{_load_label(loads[-1])}")
+        _write_by_load(delta, batch_dir)
+        for load in loads:
+            part = f"{batch_dir}/_load={_load_label(load)}"
+            if store.exists(spark, part):
+                store.adopt_part(spark, table_dir, part, replace=fact is None and mark is None)
+                mark = load
+                fact = store.read_current(spark, table_dir)
+            store.write_text_file(spark, progress_file, load.isoformat())
     if fact is None:
         fact = store.write_version(
             star.fact_rows(staged.limit(0), dims["dim_apps"], dims["dim_date"]), table_dir, "empty"
@@ -265,25 +299,51 @@ def fact_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact
 
 
+def _fact_load_by_load(spark, staged, dims, fact, mark, loads, table_dir, progress_file) -> DataFrame:
+    """Apply pending loads one at a time: delta above the mark, joined, then upserted by review id."""
+    for load in loads:
+        seen = staged.where(F.col("_loaded_at") <= F.lit(load).cast("timestamp_ntz"))
+        delta = star.fact_rows(inc.high_water_delta(seen, mark), dims["dim_apps"], dims["dim_date"])
+        fact, delta_mark = _upsert_stored(fact if mark is not None else None, table_dir, delta, "review_id",
+                                          f"load-{_load_label(load)}")
+        if delta_mark is not None and (mark is None or delta_mark > mark):
+            mark = delta_mark
+        store.write_text_file(spark, progress_file, load.isoformat())
+    return fact
+
+
 def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest valid version of each review, load by load, storing the table after every load."""
+    """Keep the latest valid version of each review, letting later loads replace earlier copies.
+
+    Every load's winners (per review id, the valid row with the largest file
+    name and line) are stored as one folder of an append-only log, and the
+    folder joins the table's list after the load; rows are never deleted. The
+    table is read by merging the log: per review id, the winner of the latest
+    load. Pending loads are computed in one job.
+    """
     landing = _review_landing(spark, data_dir).table()
-    valid = stg.valid_reviews(stg.typed_landing_reviews(landing))
     table_dir = workspace(spark, data_dir, WAREHOUSE, "latest_review_versions")
     progress_file = f"{table_dir}/_APPLIED"
     applied = store.read_text_file(spark, progress_file)
-    table = store.read_current(spark, table_dir)
-    for load in _loads(landing):
-        if applied is not None and load.isoformat() <= applied:
-            continue
-        rows = valid.where(F.col("_loaded_at") == F.lit(load).cast("timestamp_ntz"))
-        winners = inc.latest_version_per_key(rows, "review_id", ["_source_file", "_line_no"]).select(
-            *stg.STG_REVIEW_COLUMNS
+    loads = [load for load in _loads(landing) if applied is None or load.isoformat() > applied]
+    if loads:
+        valid = stg.valid_reviews(stg.typed_landing_reviews(landing)).where(
+            F.col("_loaded_at") > F.lit(applied).cast("timestamp_ntz") if applied else F.lit(True)
         )
-        table = _upsert_stored(table, table_dir, winners, "review_id",
-                               f"load-{load.strftime('%Y%m%dT%H%M%S')}")
-        store.write_text_file(spark, progress_file, load.isoformat())
-    return table
+        winners = stg.keep_first(
+            valid, ["review_id", "_loaded_at"], [F.desc("_source_file"), F.desc("_line_no")]
+        ).select(*stg.STG_REVIEW_COLUMNS)
+        batch_dir = store.new_part_path(table_dir, f"loads-{_load_label(loads[0])}-{_load_label(loads[-1])}")
+        _write_by_load(winners, batch_dir)
+        for load in loads:
+            part = f"{batch_dir}/_load={_load_label(load)}"
+            if store.exists(spark, part):
+                store.adopt_part(spark, table_dir, part)
+            store.write_text_file(spark, progress_file, load.isoformat())
+    log = store.read_current(spark, table_dir)
+    if log is None:
+        return spark.createDataFrame([], stg.stg_reviews(landing).schema)
+    return inc.latest_version_per_key(log, "review_id", ["_loaded_at"]).select(*stg.STG_REVIEW_COLUMNS)
 
 
 # Data quality --------------------------------------------------------------------

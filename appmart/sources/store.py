@@ -68,15 +68,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 def current_parts(spark: SparkSession, table_dir: str) -> list[str]:
     """Folders that make up the current table; empty if nothing was stored yet."""
     text = read_text_file(spark, f"{table_dir}/{POINTER}")
-    return [] if not text else [f"{table_dir}/{name}" for name in text.split("\n") if name]
+    return [] if not text else [f"{table_dir.rstrip('/')}/{name}" for name in text.split("\n") if name]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current table, or None. Parts written with more columns give NULL in older parts."""
+    """The current table, or None. All parts of a table share one schema."""
     parts = current_parts(spark, table_dir)
     if not parts:
         return None
-    return spark.read.option("mergeSchema", "true").parquet(*parts)
+    return spark.read.parquet(*parts)
 
 
 def _write_part(df: DataFrame, table_dir: str, label: str) -> str:
@@ -94,9 +94,23 @@ def write_version(df: DataFrame, table_dir: str, label: str) -> DataFrame:
 
 
 def append_part(df: DataFrame, table_dir: str, label: str) -> DataFrame:
-    """Add the rows of ``df`` to the current table as a new part and return the whole table."""
+    """Add the rows of ``df`` (with the table's schema) as a new part and return the whole table."""
     spark = df.sparkSession
     names = [p.rsplit("/", 1)[1] for p in current_parts(spark, table_dir)]
     folder = _write_part(df, table_dir, label)
     write_text_file(spark, f"{table_dir}/{POINTER}", "\n".join([*names, folder]))
     return read_current(spark, table_dir)
+
+
+def adopt_part(spark: SparkSession, table_dir: str, part_dir: str, replace: bool = False) -> None:
+    """Make an already written folder below ``table_dir`` a part of the table (or the whole table)."""
+    prefix = table_dir.rstrip("/") + "/"
+    if not part_dir.startswith(prefix):
+        raise ValueError(f"{part_dir} is not below {table_dir}")
+    names = [] if replace else [p[len(prefix):] for p in current_parts(spark, table_dir)]
+    write_text_file(spark, f"{table_dir}/{POINTER}", "\n".join([*names, part_dir[len(prefix):]]))
+
+
+def new_part_path(table_dir: str, label: str) -> str:
+    """A fresh folder below ``table_dir`` for a part that is not yet in the table."""
+    return f"{table_dir}/{label}-{uuid.uuid4().hex[:8]}"
