@@ -36,6 +36,8 @@ def statement(name: str) -> str:
         "stg_reviews": lambda: statement("stg_reviews"),
         "stg_apps": lambda: statement("stg_apps"),
         "landing_catalog": lambda: statement("landing_catalog"),
+        "parse_review_lines": lambda: statement("parse_review_lines"),
+        "land_review_batches": lambda: statement("land_review_batches"),
     }
     text = _body(name)
     needed = {key: build() for key, build in parts.items() if "{" + key + "}" in text}

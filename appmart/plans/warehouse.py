@@ -422,7 +422,7 @@ def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("app_key").alias("n_apps"),
         F.count(F.lit(1)).alias("n_reviews"),
         round2(F.avg("rating")).alias("avg_rating"),
-        round2(F.lit(100.0) * F.count_if(F.col("rating") <= 2) / F.count(F.lit(1))).alias("pct_low"),
+        round2(F.lit(100.0) * (F.count_if(F.col("rating") <= 2) / F.count(F.lit(1)))).alias("pct_low"),
     )
 
 
