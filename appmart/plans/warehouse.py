@@ -471,3 +471,43 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Further warehouse queries -------------------------------------------------------------
+
+def review_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load month: staged reviews and how late they arrived after being written.
+
+    The lag is whole days from the review time to the load time. The result
+    sizes the late-data handling of the streams: how many reviews arrive more
+    than 30 and more than 90 days after they were written, and the largest lag.
+    """
+    staged = stg.stg_reviews(_review_landing(spark, data_dir).table())
+    lag = F.datediff(F.to_date("_loaded_at"), F.to_date("reviewed_at"))
+    return staged.groupBy(F.date_format("_loaded_at", "yyyy-MM").alias("load_month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(lag > 30).alias("n_later_than_30_days"),
+        F.count_if(lag > 90).alias("n_later_than_90_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.percentile_approx(lag, 0.5, 10000).cast("int").alias("median_lag_days"),
+    )
+
+
+def app_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged app with staged reviews: store rating against the mean review rating.
+
+    ``drift`` is the mean staged review rating minus the catalogue rating, both
+    rounded to 2 decimals first; apps whose catalogue rating is missing get a
+    NULL drift. A large drift flags an app whose store score and recent
+    reviews disagree.
+    """
+    apps = stg_apps(spark, data_dir).select("app_id", "app_name", "catalog_rating")
+    reviews = stg.stg_reviews(_review_landing(spark, data_dir).table()).groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), round2(F.avg("rating")).alias("review_rating")
+    )
+    joined = apps.join(reviews, "app_id", "inner")
+    catalog = round2("catalog_rating")
+    return joined.select(
+        "app_id", "app_name", "n_reviews", catalog.alias("catalog_rating"), "review_rating",
+        round2(F.col("review_rating") - catalog).alias("drift"),
+    )
