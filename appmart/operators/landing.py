@@ -110,6 +110,27 @@ class ReviewLanding:
         self._append(rows, new_files)
         new_files.unpersist()
 
+    def land_batch_file(self, path: str, loaded_at) -> None:
+        """Land one batch file by name, unless a file of that name was landed before.
+
+        ``.jsonl`` files go through the batch line parser; other files are read
+        as CSV and their header names resolved with the same aliases.
+        """
+        from appmart.sources.batch_files import read_batch_csv, read_batch_lines
+
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        landed = self.landed_files().where(F.col("_source_file") == name)
+        if not landed.isEmpty():
+            return
+        if name.endswith(".jsonl"):
+            self.land_review_batches(read_batch_lines(self.spark, path, loaded_at))
+            return
+        rows = read_batch_csv(self.spark, path, loaded_at)
+        files = self.spark.createDataFrame([(name,)], "_source_file STRING").select(
+            "_source_file", F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at")
+        )
+        self._append(rows, files)
+
     def land_review_batches(self, review_lines: DataFrame) -> None:
         """Append batch deliveries whose file name is not landed yet, one delivery per name (the earliest).
 

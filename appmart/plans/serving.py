@@ -23,6 +23,7 @@ from appmart.operators import clean as clean_ops
 from appmart.operators import kpis as kpi_ops
 from appmart.operators import panels
 from appmart.plans.common import inputs, store_table, workspace
+from appmart.sources.csv_files import write_csv
 
 SERVING = "serving"
 
@@ -227,6 +228,8 @@ def refresh_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = clean_reviews(spark, data_dir)
     kpis = store_table(spark, data_dir, SERVING, "app_kpis", kpi_ops.app_kpis(reviews, apps))
     daily = store_table(spark, data_dir, SERVING, "daily_metrics", kpi_ops.daily_metrics(reviews))
+    for name, table in (("app_kpis", kpis), ("daily_metrics", daily)):
+        write_csv(table, workspace(spark, data_dir, SERVING, f"{name}_csv"))
     return _row_counts(spark, {"clean_apps": apps, "clean_reviews": reviews, "app_kpis": kpis,
                                "daily_metrics": daily})
 
