@@ -38,10 +38,16 @@ def statement(name: str) -> str:
         "landing_catalog": lambda: statement("landing_catalog"),
         "parse_review_lines": lambda: statement("parse_review_lines"),
         "land_review_batches": lambda: statement("land_review_batches"),
+        "snapshot_developers": lambda: statement("snapshot_developers"),
+        "dim_apps": lambda: statement("dim_apps"),
+        "fact_reviews_full": lambda: statement("fact_reviews_full"),
+        "flatten_review_pages": lambda: statement("flatten_review_pages"),
+        "app_kpis": lambda: statement("app_kpis"),
     }
     text = _body(name)
     needed = {key: build() for key, build in parts.items() if "{" + key + "}" in text}
-    return text.format(**needed) if needed else text
+    # Every file is a template: literal braces in the SQL are written doubled.
+    return text.format(**needed)
 
 
 def available() -> list[str]:
