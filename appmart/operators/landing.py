@@ -1,14 +1,17 @@
 """Landing of catalogue scrapes and review files.
 
-The landing review table is partitioned by ``_source_file``: a file name is
-landed at most once, and a load that stopped half-way is repeated by
-overwriting just the partitions it had begun. A file counts as landed only
-after its name is recorded in the table's ``_files`` list, which is written
-after the data commits.
+The landing review table is partitioned by landing job and ``_source_file``.
+A file name is landed at most once: a file counts as landed only after its
+name and job are recorded in the table's ``_files`` list, which is written
+after the data commits. Readers take only recorded jobs, so the partial
+output of a stopped job is ignored, and a rerun lands those files again
+under a new job. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ LANDING_REVIEW_SCHEMA = (
     "at STRING, _loaded_at TIMESTAMP_NTZ, _line_no BIGINT, _source_file STRING"
 )
 LANDING_REVIEW_COLUMNS = [*REVIEW_TEXT_FIELDS, "_loaded_at", "_source_file", "_line_no"]
-LANDED_FILES_SCHEMA = "_source_file STRING, _loaded_at TIMESTAMP_NTZ"
+LANDED_FILES_SCHEMA = "_source_file STRING, _loaded_at TIMESTAMP_NTZ, _job STRING"
+QUARANTINE_SCHEMA = "source_file STRING, file_time TIMESTAMP_NTZ, line_no BIGINT, line STRING, _job STRING"
 
 
 def base_name(c: str | F.Column) -> F.Column:
@@ -70,25 +74,29 @@ class ReviewLanding:
         """Landed rows of every recorded file."""
         if not store.exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], LANDING_REVIEW_SCHEMA).select(*LANDING_REVIEW_COLUMNS)
-        data = self.spark.read.schema(LANDING_REVIEW_SCHEMA).parquet(self.data_path)
-        names = self.landed_files().select("_source_file")
-        return data.join(names, "_source_file", "left_semi").select(*LANDING_REVIEW_COLUMNS)
+        data = self.spark.read.schema(LANDING_REVIEW_SCHEMA + ", _job STRING").parquet(self.data_path)
+        recorded = self.landed_files().select("_source_file", "_job")
+        return data.join(recorded, ["_source_file", "_job"], "left_semi").select(*LANDING_REVIEW_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
+        """Malformed batch lines of recorded landing jobs."""
         if not store.exists(self.spark, self.quarantine_path):
             return None
-        return self.spark.read.parquet(self.quarantine_path)
+        lines = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
+        return lines.join(self.landed_files().select("_job").distinct(), "_job", "left_semi").drop("_job")
 
-    def _append(self, rows: DataFrame, deliveries: DataFrame) -> None:
-        """Write the rows of new files, then record the files as landed."""
+    def _append(self, rows: DataFrame, deliveries: DataFrame, job: str) -> None:
+        """Write the rows of new files under job ``job``, then record the files as landed by it."""
         (
             rows.select(*LANDING_REVIEW_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_source_file")
+            .withColumn("_job", F.lit(job))
+            .write.mode("append")
+            .partitionBy("_job", "_source_file")
             .parquet(self.data_path)
         )
-        deliveries.select("_source_file", "_loaded_at").write.mode("append").parquet(self.files_path)
+        deliveries.select("_source_file", "_loaded_at", F.lit(job).alias("_job")).write.mode("append").parquet(
+            self.files_path
+        )
 
     def land_review_files(self, review_records: DataFrame) -> None:
         """Append every review file whose name is not landed yet; the file time is the load time."""
@@ -107,7 +115,7 @@ class ReviewLanding:
             F.col("source_file").alias("_source_file"),
             F.col("line_no").alias("_line_no"),
         )
-        self._append(rows, new_files)
+        self._append(rows, new_files, uuid.uuid4().hex)
         new_files.unpersist()
 
     def land_batch_file(self, path: str, loaded_at) -> None:
@@ -129,7 +137,7 @@ class ReviewLanding:
         files = self.spark.createDataFrame([(name,)], "_source_file STRING").select(
             "_source_file", F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at")
         )
-        self._append(rows, files)
+        self._append(rows, files, uuid.uuid4().hex)
 
     def land_review_batches(self, review_lines: DataFrame) -> None:
         """Append batch deliveries whose file name is not landed yet, one delivery per name (the earliest).
@@ -144,8 +152,10 @@ class ReviewLanding:
             new.unpersist()
             return
         lines = review_lines.join(new, ["source_file", "file_time"], "left_semi")
-        malformed_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("source_file").parquet(self.quarantine_path)
+        job = uuid.uuid4().hex
+        malformed_lines(lines).withColumn("_job", F.lit(job)).write.mode("append").partitionBy("_job").parquet(
+            self.quarantine_path
+        )
         rows = parse_review_lines(lines).select(
             *REVIEW_TEXT_FIELDS,
             F.col("file_time").alias("_loaded_at"),
@@ -153,5 +163,5 @@ class ReviewLanding:
             F.col("line_no").alias("_line_no"),
         )
         self._append(rows, new.select(F.col("source_file").alias("_source_file"),
-                                      F.col("file_time").alias("_loaded_at")))
+                                      F.col("file_time").alias("_loaded_at")), job)
         new.unpersist()

@@ -1,4 +1,9 @@
-"""Ingest jobs: search results, catalogue metadata files and review page exports."""
+"""Ingest jobs: search results, catalogue metadata files and review page exports.
+
+Every run writes its files to a new folder and records it as the current
+output of that export, so a rerun replaces what readers see without
+deleting the files of earlier runs.
+"""
 
 from __future__ import annotations
 
@@ -32,6 +37,17 @@ REVIEW_FILE_COLUMNS = [
 ]
 
 
+def fresh_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder below ``parent`` for this run's files, recorded as the latest output."""
+    import uuid
+
+    from appmart.sources import store
+
+    folder = f"run-{uuid.uuid4().hex[:12]}"
+    store.write_text_file(spark, f"{parent}/{store.POINTER}", folder)
+    return f"{parent}/{folder}"
+
+
 def search_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct app ids among the top 20 hits of every search of every term."""
     (hits,) = inputs(spark, data_dir, "search_hits")
@@ -46,14 +62,14 @@ def _metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project catalogue records to the metadata fields and write them as JSON array files."""
     metadata = _metadata(spark, data_dir)
-    write_json_array_files(metadata, workspace(spark, data_dir, INGEST, "app_metadata_json"),
+    write_json_array_files(metadata, fresh_folder(spark, workspace(spark, data_dir, INGEST, "app_metadata_json")),
                            ["source_file", "record_no"])
     return metadata
 
 
 def export_apps_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the metadata records as JSON array files and return them read back with an all-text schema."""
-    path = workspace(spark, data_dir, INGEST, "apps_json_array")
+    path = fresh_folder(spark, workspace(spark, data_dir, INGEST, "apps_json_array"))
     write_json_array_files(_metadata(spark, data_dir), path, ["source_file", "record_no"])
     return read_json_array_files(spark, path, APP_FILE_SCHEMA)
 
@@ -78,7 +94,7 @@ def nested_timestamps_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reviews_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write flattened review pages as JSON Lines review files and return them read back as text."""
-    path = workspace(spark, data_dir, INGEST, "reviews_jsonl")
+    path = fresh_folder(spark, workspace(spark, data_dir, INGEST, "reviews_jsonl"))
     write_json_lines(ops.review_export_rows(_flat(spark, data_dir)), path)
     return read_json_lines(spark, path, REVIEW_FILE_SCHEMA).select(*REVIEW_FILE_COLUMNS)
 
@@ -90,11 +106,12 @@ def ingest_found_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     records = ops.app_metadata(clean_ops.latest_run(app_records))
     found_records = records.join(found.withColumnRenamed("app_id", "appId"), "appId", "left_semi")
     write_json_array_files(found_records.select("source_file", "record_no", *ops.METADATA_FIELDS),
-                           workspace(spark, data_dir, INGEST, "found_apps_json"), ["source_file", "record_no"])
+                           fresh_folder(spark, workspace(spark, data_dir, INGEST, "found_apps_json")),
+                           ["source_file", "record_no"])
     reviews = ops.newest_reviews_per_app(ops.flatten_review_pages(pages), 50).join(found, "app_id", "left_semi")
     written = reviews.select(
         "app_id", "reviewId", "rank", "userName", "score", "content", "thumbsUpCount",
         ops.iso_timestamp_text("at").alias("at"), ops.iso_timestamp_text("fetched_at").alias("fetched_at"),
     )
-    write_json_lines(written, workspace(spark, data_dir, INGEST, "found_reviews_jsonl"))
+    write_json_lines(written, fresh_folder(spark, workspace(spark, data_dir, INGEST, "found_reviews_jsonl")))
     return reviews

@@ -23,7 +23,8 @@ from appmart.operators import clean as clean_ops
 from appmart.operators import kpis as kpi_ops
 from appmart.operators import panels
 from appmart.plans.common import inputs, store_table, workspace
-from appmart.sources.csv_files import write_csv
+from appmart.sources import store
+from appmart.sources.csv_files import CSV_OPTIONS
 
 SERVING = "serving"
 
@@ -202,9 +203,8 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row market report; its text is written beside it."""
     report = panels.dashboard_report(_kpis(spark, data_dir), _daily(spark, data_dir))
     stored = store_table(spark, data_dir, SERVING, "dashboard_report", report)
-    panels.report_text(stored).coalesce(1).write.mode("overwrite").text(
-        workspace(spark, data_dir, SERVING, "dashboard_report_text")
-    )
+    store.write_fresh(panels.report_text(stored).coalesce(1),
+                      workspace(spark, data_dir, SERVING, "dashboard_report_text"), "report", fmt="text")
     return stored
 
 
@@ -229,7 +229,8 @@ def refresh_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis = store_table(spark, data_dir, SERVING, "app_kpis", kpi_ops.app_kpis(reviews, apps))
     daily = store_table(spark, data_dir, SERVING, "daily_metrics", kpi_ops.daily_metrics(reviews))
     for name, table in (("app_kpis", kpis), ("daily_metrics", daily)):
-        write_csv(table, workspace(spark, data_dir, SERVING, f"{name}_csv"))
+        store.write_fresh(table, workspace(spark, data_dir, SERVING, f"{name}_csv"), name, fmt="csv",
+                          options=CSV_OPTIONS)
     return _row_counts(spark, {"clean_apps": apps, "clean_reviews": reviews, "app_kpis": kpis,
                                "daily_metrics": daily})
 
@@ -275,7 +276,6 @@ def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for name, build in datasets.items():
         step(name, build)
-    panels.report_text(stored["dashboard_report"]).coalesce(1).write.mode("overwrite").text(
-        workspace(spark, data_dir, SERVING, "dashboard_report_text")
-    )
+    store.write_fresh(panels.report_text(stored["dashboard_report"]).coalesce(1),
+                      workspace(spark, data_dir, SERVING, "dashboard_report_text"), "report", fmt="text")
     return _row_counts(spark, stored)

@@ -91,9 +91,8 @@ def land_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical review fields of every batch line; malformed lines go to the quarantine table."""
     (lines,) = inputs(spark, data_dir, "review_lines")
-    malformed_lines(lines).write.mode("overwrite").parquet(
-        workspace(spark, data_dir, LANDING, "review_lines_quarantine")
-    )
+    store.write_fresh(malformed_lines(lines), workspace(spark, data_dir, LANDING, "review_lines_quarantine"),
+                      "quarantine")
     return parse_lines(lines)
 
 

@@ -21,12 +21,13 @@ def write_json_array_files(
     path: str,
     order_by: list[str],
     records_per_file: int = 2000,
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` as files that each hold one JSON array of objects; NULLs are written as null.
 
     Rows are spread over ``ceil(n / records_per_file)`` hash buckets of the
     ``order_by`` columns; inside a file the objects follow ``order_by``.
-    Earlier output at ``path`` is replaced.
+    ``mode="overwrite"`` replaces earlier output at ``path``.
     """
     n_rows = df.count()
     n_files = max(1, -(-n_rows // records_per_file))
@@ -48,7 +49,7 @@ def write_json_array_files(
     )
     (
         text.repartition(n_files)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("maxRecordsPerFile", 1)
         .option("compression", "none")
         .text(path)
@@ -65,9 +66,9 @@ def read_json_array_files(spark: SparkSession, path: str, schema: StructType | s
     )
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write one JSON object per line, NULLs written as null, replacing earlier output."""
-    df.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(path)
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one JSON object per line, NULLs written as null; ``mode="overwrite"`` replaces earlier output."""
+    df.write.mode(mode).options(**JSON_WRITE_OPTIONS).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

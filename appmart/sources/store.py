@@ -7,7 +7,8 @@ lists the folders that make up the current table; readers follow the
 pointer. A new version replaces the list; an appended part extends it, so a
 load that only adds rows writes just those rows. Writes are committed by
 Spark's file commit protocol before the pointer moves, so a stopped job
-leaves the previous state current.
+leaves the previous state current. Nothing is ever deleted: a pointer is a
+numbered file, and a new value is a new number.
 """
 
 from __future__ import annotations
@@ -32,14 +33,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
+    """Text of the newest numbered file ``path.<n>`` (see :func:`write_text_file`), or None."""
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}.*"))
+    numbered = []
+    for status in statuses or []:
+        suffix = str(status.getPath().getName()).rsplit(".", 1)[-1]
+        if suffix.isdigit():
+            numbered.append((int(suffix), status.getPath()))
+    if not numbered:
         return None
-    stream = fs.open(hpath)
+    stream = fs.open(max(numbered, key=lambda item: item[0])[1])
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
         line = reader.readLine()
         while line is not None:
@@ -51,18 +58,25 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a new file, then rename it over the old one."""
-    fs, hpath = _fs(spark, path)
+    """Record a new value of a small text file without deleting anything.
+
+    Each value is a new file ``path.<n>`` with the next number, written under
+    a temporary name and renamed into place; readers take the highest number.
+    """
+    fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}.*")) or []
+    numbers = [int(str(st.getPath().getName()).rsplit(".", 1)[-1]) for st in statuses
+               if str(st.getPath().getName()).rsplit(".", 1)[-1].isdigit()]
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}.{max(numbers, default=0) + 1:09d}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}-{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not record {target}")
 
 
 def current_parts(spark: SparkSession, table_dir: str) -> list[str]:
@@ -85,6 +99,22 @@ def _write_part(df: DataFrame, table_dir: str, label: str) -> str:
     return folder
 
 
+def write_fresh(df: DataFrame, parent: str, label: str, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> str:
+    """Write ``df`` to a new folder below ``parent`` in format ``fmt``, record it as the latest, return its path."""
+    spark = df.sparkSession
+    folder = f"{label}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(f"{parent}/{folder}")
+    write_text_file(spark, f"{parent}/{POINTER}", folder)
+    return f"{parent}/{folder}"
+
+
+def latest_fresh(spark: SparkSession, parent: str) -> str | None:
+    """Path of the folder last recorded by :func:`write_fresh`, or None."""
+    name = read_text_file(spark, f"{parent}/{POINTER}")
+    return None if not name else f"{parent}/{name}"
+
+
 def write_version(df: DataFrame, table_dir: str, label: str) -> DataFrame:
     """Write ``df`` as the whole new table named ``label``, make it current and return it read back."""
     spark = df.sparkSession
