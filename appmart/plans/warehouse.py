@@ -261,7 +261,11 @@ def fact_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     after the last load recorded. If a delta would replace stored review ids,
     the loads are applied one at a time with the upsert instead.
     """
-    landing = _review_landing(spark, data_dir).table()
+    return _fact_incremental(spark, data_dir, _review_landing(spark, data_dir).table())
+
+
+def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame) -> DataFrame:
+    """The incremental fact over ``landing``, the landing review table after all loads."""
     dims = _dimensions(spark, data_dir)
     table_dir = workspace(spark, data_dir, WAREHOUSE, "fact_reviews")
     progress_file = f"{table_dir}/_APPLIED"
@@ -284,13 +288,14 @@ def fact_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
             return _fact_load_by_load(spark, staged, dims, fact, mark, loads, table_dir, progress_file)
         batch_dir = store.new_part_path(table_dir, f"loads-{_load_label(loads[0])}-{_load_label(loads[-1])}")
         _write_by_load(delta, batch_dir)
+        replace = mark is None
         for load in loads:
             part = f"{batch_dir}/_load={_load_label(load)}"
             if store.exists(spark, part):
-                store.adopt_part(spark, table_dir, part, replace=fact is None and mark is None)
-                mark = load
-                fact = store.read_current(spark, table_dir)
+                store.adopt_part(spark, table_dir, part, replace=replace)
+                replace = False
             store.write_text_file(spark, progress_file, load.isoformat())
+        fact = store.read_current(spark, table_dir)
     if fact is None:
         fact = store.write_version(
             star.fact_rows(staged.limit(0), dims["dim_apps"], dims["dim_date"]), table_dir, "empty"
@@ -348,10 +353,11 @@ def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFra
 # Data quality --------------------------------------------------------------------
 
 def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    fact = fact_reviews_incremental(spark, data_dir)
+    landing = _review_landing(spark, data_dir).table()
+    fact = _fact_incremental(spark, data_dir, landing)
     tables = {
         "raw_apps_catalog": landing_catalog(spark, data_dir),
-        "raw_apps_reviews": _review_landing(spark, data_dir).table(),
+        "raw_apps_reviews": landing,
         "fact_reviews": fact,
         **{name: stored_table(spark, data_dir, WAREHOUSE, name)
            for name in ("dim_apps", "dim_developers", "dim_categories")},
