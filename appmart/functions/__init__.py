@@ -17,6 +17,7 @@ from appmart.functions.time import (
     calendar_columns,
     date_key,
     iso_timestamp_text,
+    ntz_literal,
     parse_review_time,
 )
 
@@ -26,6 +27,7 @@ __all__ = [
     "installs_digits",
     "installs_strict",
     "iso_timestamp_text",
+    "ntz_literal",
     "number_or_null",
     "parse_review_time",
     "price_from_text",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, independent of every time zone setting.
+
+    ``value`` is a ``datetime`` (its wall time is used; any zone is dropped),
+    a date-time text, or None. A Python datetime given to ``lit`` would be read
+    in the local zone of the Python process, so it is passed as text instead.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def _from_epoch_seconds(seconds: Column) -> Column:
     """Wall-clock timestamp without zone for whole seconds since the epoch, independent of the session zone."""
     return F.timestamp_add("SECOND", seconds, F.expr(EPOCH_NTZ))

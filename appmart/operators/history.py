@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appmart.functions.time import ntz_literal
+
 from appmart.functions import trim_spaces
 
 HISTORY_SCHEMA = "developer_name STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
@@ -24,7 +26,7 @@ def apply_snapshot(history: DataFrame, run_names: DataFrame, run_time) -> DataFr
     Applying the same run twice changes nothing. Callers that apply many runs
     should store the result after each run, which also cuts the lineage.
     """
-    t = F.lit(run_time).cast("timestamp_ntz")
+    t = ntz_literal(run_time)
     names = run_names.select("developer_name").distinct().withColumn("_present", F.lit(True))
     marked = history.join(names, "developer_name", "left")
     closing = F.col("valid_to").isNull() & F.col("_present").isNull()

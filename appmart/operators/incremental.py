@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from appmart.functions.time import ntz_literal
 from appmart.operators.dedup import keep_first
 
 
@@ -30,7 +31,7 @@ def high_water_delta(source: DataFrame, high_water, column: str = "_loaded_at")
     """Source rows strictly above the high-water mark (all rows when the mark is None)."""
     if high_water is None:
         return source
-    return source.where(F.col(column) > F.lit(high_water))
+    return source.where(F.col(column) > ntz_literal(high_water))
 
 
 def latest_version_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmart.functions.time import ntz_literal
+
 from appmart.operators.ingest import METADATA_FIELDS, app_metadata
 from appmart.sources import store
 from appmart.sources.review_lines import malformed_lines, parse_review_lines
@@ -39,17 +41,17 @@ def stamp_lineage(records: DataFrame, loaded_at) -> DataFrame:
     """Stamp every row with one load time and the base name of its source file."""
     return records.select(
         "source_file", "line_no", *REVIEW_TEXT_FIELDS,
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
+        ntz_literal(loaded_at).alias("_loaded_at"),
         base_name("source_file").alias("_source_file"),
     )
 
 
 def catalog_run_rows(app_records: DataFrame, run) -> DataFrame:
     """Landing rows of one catalogue scrape run: metadata as text, load time, source file, position."""
-    rows = app_metadata(app_records.where(F.col("scraped_at") == F.lit(run).cast("timestamp_ntz")))
+    rows = app_metadata(app_records.where(F.col("scraped_at") == ntz_literal(run)))
     return rows.select(
         *METADATA_FIELDS,
-        F.lit(run).cast("timestamp_ntz").alias("_loaded_at"),
+        ntz_literal(run).alias("_loaded_at"),
         F.col("source_file").alias("_source_file"),
         F.col("record_no").alias("_seq"),
     )
@@ -135,7 +137,7 @@ class ReviewLanding:
             return
         rows = read_batch_csv(self.spark, path, loaded_at)
         files = self.spark.createDataFrame([(name,)], "_source_file STRING").select(
-            "_source_file", F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at")
+            "_source_file", ntz_literal(loaded_at).alias("_loaded_at")
         )
         self._append(rows, files, uuid.uuid4().hex)
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmart.functions.time import ntz_literal
+
 from appmart.functions import round2
 from appmart.operators import history as history_ops
 from appmart.operators import incremental as inc
@@ -158,7 +160,7 @@ def snapshot_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, run in enumerate(runs):
         if applied is not None and run.isoformat() <= applied:
             continue
-        run_names = names.where(F.col("scraped_at") == F.lit(run).cast("timestamp_ntz"))
+        run_names = names.where(F.col("scraped_at") == ntz_literal(run))
         history = store.write_version(history_ops.apply_snapshot(history, run_names, run), table_dir,
                                       f"run{i:04d}")
         store.write_text_file(spark, progress_file, run.isoformat())
@@ -278,7 +280,7 @@ def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame) ->
     mark = None if fact is None else fact.agg(F.max("_loaded_at")).first()[0]
     if loads:
         pending = inc.high_water_delta(staged, mark).where(
-            F.col("_loaded_at") <= F.lit(loads[-1]).cast("timestamp_ntz")
+            F.col("_loaded_at") <= ntz_literal(loads[-1])
         )
         delta = star.fact_rows(pending, dims["dim_apps"], dims["dim_date"])
         collides = mark is not None and not (
@@ -306,7 +308,7 @@ def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame) ->
 def _fact_load_by_load(spark, staged, dims, fact, mark, loads, table_dir, progress_file) -> DataFrame:
     """Apply pending loads one at a time: delta above the mark, joined, then upserted by review id."""
     for load in loads:
-        seen = staged.where(F.col("_loaded_at") <= F.lit(load).cast("timestamp_ntz"))
+        seen = staged.where(F.col("_loaded_at") <= ntz_literal(load))
         delta = star.fact_rows(inc.high_water_delta(seen, mark), dims["dim_apps"], dims["dim_date"])
         fact, delta_mark = _upsert_stored(fact if mark is not None else None, table_dir, delta, "review_id",
                                           f"load-{_load_label(load)}")
@@ -332,7 +334,7 @@ def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFra
     loads = [load for load in _loads(landing) if applied is None or load.isoformat() > applied]
     if loads:
         valid = stg.valid_reviews(stg.typed_landing_reviews(landing)).where(
-            F.col("_loaded_at") > F.lit(applied).cast("timestamp_ntz") if applied else F.lit(True)
+            F.col("_loaded_at") > ntz_literal(applied) if applied else F.lit(True)
         )
         winners = stg.keep_first(
             valid, ["review_id", "_loaded_at"], [F.desc("_source_file"), F.desc("_line_no")]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmart.functions.time import ntz_literal
+
 from appmart.sources.csv_files import read_csv
 from appmart.sources.review_lines import FIELD_ALIASES
 
@@ -43,7 +45,7 @@ def read_batch_lines(spark: SparkSession, path: str, loaded_at) -> DataFrame:
     """A JSON Lines batch file as review lines: file name, load time, an increasing position, the line."""
     return spark.read.text(path).select(
         F.col("_metadata.file_name").alias("source_file"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("file_time"),
+        ntz_literal(loaded_at).alias("file_time"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
@@ -54,7 +56,7 @@ def read_batch_csv(spark: SparkSession, path: str, loaded_at) -> DataFrame:
     raw = resolve_column_aliases(read_csv(spark, path))
     return conform_to_schema(raw, REVIEW_FIELDS).select(
         *REVIEW_FIELDS,
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
+        ntz_literal(loaded_at).alias("_loaded_at"),
         F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("_source_file"),
         F.monotonically_increasing_id().alias("_line_no"),
     )

@@ -93,3 +93,26 @@ def test_calendar_attributes(spark):
     row = df.select(*calendar_columns(F.col("d"))).first()
     assert (row.date_key, row.quarter, row.day_of_week, row.is_weekend) == (20250119, 1, 7, True)
     assert (row.month_name, row.day_name, row.year_month) == ("January", "Sunday", "2025-01")
+
+
+def test_ntz_literal_ignores_process_and_session_zones(spark):
+    import os
+    import time
+
+    from appmart.functions import ntz_literal
+
+    wall = dt.datetime(2025, 1, 15, 10, 30, 0, 250)
+    old_tz, old_session = os.environ.get("TZ"), spark.conf.get("spark.sql.session.timeZone")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = spark.range(1).select(ntz_literal(wall).alias("a"), ntz_literal("2025-01-15T10:30:00").alias("b")).first()
+    finally:
+        if old_tz is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = old_tz
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", old_session)
+    assert row.a == wall and row.b == dt.datetime(2025, 1, 15, 10, 30)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from appmart.functions import ntz_literal
 from appmart.operators import history as h
 from appmart.operators import star
 from appmart.sources.tables import read_table
@@ -26,7 +27,7 @@ def _apply_all(spark, runs):
     names = h.developer_names_by_run(_records(spark, runs))
     history = spark.createDataFrame([], h.HISTORY_SCHEMA)
     for t in T[: len(runs)]:
-        history = h.apply_snapshot(history, names.where(F.col("scraped_at") == F.lit(t)), t)
+        history = h.apply_snapshot(history, names.where(F.col("scraped_at") == ntz_literal(t)), t)
         history = history.checkpoint()
     return sorted((r.developer_name, r.valid_from, r.valid_to) for r in history.collect()), history
 
@@ -47,7 +48,7 @@ def test_four_runs(spark):
 
 def test_reapplying_last_run_changes_nothing(spark):
     rows, history = _apply_all(spark, RUNS)
-    names = h.developer_names_by_run(_records(spark, RUNS)).where(F.col("scraped_at") == F.lit(T[3]))
+    names = h.developer_names_by_run(_records(spark, RUNS)).where(F.col("scraped_at") == ntz_literal(T[3]))
     again = sorted((r.developer_name, r.valid_from, r.valid_to)
                    for r in h.apply_snapshot(history, names, T[3]).collect())
     assert again == rows
@@ -58,7 +59,7 @@ def test_run_by_run_equals_one_pass(spark, sf001):
     runs = [r[0] for r in names.select("scraped_at").distinct().orderBy("scraped_at").collect()]
     history = spark.createDataFrame([], h.HISTORY_SCHEMA)
     for t in runs:
-        history = h.apply_snapshot(history, names.where(F.col("scraped_at") == F.lit(t)), t).checkpoint()
+        history = h.apply_snapshot(history, names.where(F.col("scraped_at") == ntz_literal(t)), t).checkpoint()
     stepwise = sorted(tuple(r) for r in history.collect())
     one_pass = sorted(tuple(r) for r in h.history_from_runs(names).collect())
     assert stepwise == one_pass
