@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appmart.functions import (
-    installs_digits,
     installs_strict,
     number_or_null,
     parse_review_time,

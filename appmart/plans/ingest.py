@@ -8,7 +8,6 @@ deleting the files of earlier runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from appmart.operators import clean as clean_ops
 from appmart.operators import ingest as ops

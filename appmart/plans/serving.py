@@ -17,7 +17,6 @@ from appmart.functions import (
     parse_review_time,
     price_from_text,
     round_int_half_even,
-    trim_spaces,
 )
 from appmart.operators import clean as clean_ops
 from appmart.operators import kpis as kpi_ops

@@ -20,6 +20,7 @@ from appmart.functions.time import ntz_literal
 
 from appmart.functions import round2
 from appmart.operators import history as history_ops
+from appmart.operators.dedup import keep_first
 from appmart.operators import incremental as inc
 from appmart.operators import quality as q
 from appmart.operators import staging as stg
@@ -336,7 +337,7 @@ def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFra
         valid = stg.valid_reviews(stg.typed_landing_reviews(landing)).where(
             F.col("_loaded_at") > ntz_literal(applied) if applied else F.lit(True)
         )
-        winners = stg.keep_first(
+        winners = keep_first(
             valid, ["review_id", "_loaded_at"], [F.desc("_source_file"), F.desc("_line_no")]
         ).select(*stg.STG_REVIEW_COLUMNS)
         batch_dir = store.new_part_path(table_dir, f"loads-{_load_label(loads[0])}-{_load_label(loads[-1])}")

@@ -8,8 +8,6 @@ set lacks is fed by the first alias the set holds.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +101,3 @@ def resolve_batch_aliases(lines: DataFrame) -> DataFrame:
         (F.col("source_field").isNotNull() & (F.col("source_field") != F.col("canonical"))).alias("renamed"),
         "n_extra",
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
