@@ -17,3 +17,41 @@ def test_reviews_jsonl_round_trip(spark, small):
         b = back[(r.page_id, r.pos)]
         assert b.reviewId == r.reviewId and b.content == r.content
         assert b.score == (None if r.score is None else str(r.score))
+
+
+def test_json_array_files_hold_one_bounded_array_each(spark, tmp_path):
+    import glob
+    import json
+
+    from appmart.sources.json_files import read_json_array_files, write_json_array_files
+
+    # Made-up records with quotes, newlines, non-ASCII text and NULLs.
+    rows = [(i, f'title "{i}"\nline é 😀' if i % 3 else None) for i in range(1, 50)]
+    df = spark.createDataFrame(rows, "record_no bigint, title string")
+    out = str(tmp_path / "arrays")
+    write_json_array_files(df, out, ["record_no"], records_per_file=7)
+    files = sorted(glob.glob(f"{out}/part-*"))
+    assert len(files) == 7
+    for path in files:
+        with open(path, encoding="utf-8") as f:
+            items = json.load(f)
+        assert isinstance(items, list) and 0 < len(items) <= 14
+        assert all("title" in item for item in items)
+    back = sorted(map(tuple, read_json_array_files(spark, out, df.schema).collect()))
+    assert back == sorted(rows)
+
+
+def test_nested_timestamps_parse_back(spark, small):
+    from pyspark.sql import functions as F
+
+    flat = ingest.flatten_review_pages(spark, small).select("page_id", "pos", "at", "repliedAt")
+    texts = ingest.nested_timestamps_to_iso(spark, small).select(
+        "page_id", F.posexplode("reviews").alias("p", "r")
+    ).select("page_id", (F.col("p") + 1).alias("pos"), F.col("r.at").alias("at_text"),
+             F.col("r.repliedAt").alias("replied_text"))
+    joined = flat.join(texts, ["page_id", "pos"])
+    bad = joined.where(
+        ~F.col("at").eqNullSafe(F.col("at_text").cast("timestamp_ntz"))
+        | ~F.col("repliedAt").eqNullSafe(F.col("replied_text").cast("timestamp_ntz"))
+    )
+    assert joined.count() == flat.count() and bad.count() == 0
