@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cache
 from pathlib import Path
+from string import Formatter
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -28,24 +29,12 @@ def review_time(column: str) -> str:
 
 @cache
 def statement(name: str) -> str:
-    """The reference SQL of job ``name``, with its shared parts spliced in."""
-    parts = {
-        "clean_apps": lambda: _body("clean_apps"),
-        "review_time": lambda: review_time('"at"'),
-        "clean_reviews": lambda: statement("clean_reviews"),
-        "stg_reviews": lambda: statement("stg_reviews"),
-        "stg_apps": lambda: statement("stg_apps"),
-        "landing_catalog": lambda: statement("landing_catalog"),
-        "parse_review_lines": lambda: statement("parse_review_lines"),
-        "land_review_batches": lambda: statement("land_review_batches"),
-        "snapshot_developers": lambda: statement("snapshot_developers"),
-        "dim_apps": lambda: statement("dim_apps"),
-        "fact_reviews_full": lambda: statement("fact_reviews_full"),
-        "flatten_review_pages": lambda: statement("flatten_review_pages"),
-        "app_kpis": lambda: statement("app_kpis"),
-    }
+    """The reference SQL of job ``name``; each ``{other}`` placeholder splices in statement ``other``."""
     text = _body(name)
-    needed = {key: build() for key, build in parts.items() if "{" + key + "}" in text}
+    needed = {}
+    for _, field, _, _ in Formatter().parse(text):
+        if field and field not in needed:
+            needed[field] = review_time('"at"') if field == "review_time" else statement(field)
     # Every file is a template: literal braces in the SQL are written doubled.
     return text.format(**needed)
 
