@@ -167,6 +167,33 @@ def review_momentum(daily: DataFrame, period: int = 30) -> DataFrame:
     )
 
 
+def momentum_by_group(daily: DataFrame, group: str, day: str, count: str, period: int = 30) -> DataFrame:
+    """Per group: mean count of its last ``period`` active days against the ``period`` before, and the change.
+
+    The same figure as :func:`review_momentum`, computed for every group at
+    once. Windows are partitioned by the group and hold one row per active
+    day, so no partition grows with the number of reviews.
+    """
+    latest_first = Window.partitionBy(group).orderBy(F.desc(day))
+    rows = daily.select(
+        group,
+        count,
+        F.row_number().over(latest_first).alias("_pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(group)).alias("_n"),
+    )
+    span = F.least(F.col("_n"), F.lit(2 * period))
+    figures = rows.groupBy(group).agg(
+        F.avg(F.when(F.col("_pos") <= period, F.col(count))).cast("double").alias("recent"),
+        F.avg(F.when((F.col("_pos") > span - period) & (F.col("_pos") <= span), F.col(count)))
+        .cast("double").alias("previous"),
+    )
+    return figures.select(
+        group, "recent", "previous",
+        F.when(F.col("previous") > 0, (F.col("recent") - F.col("previous")) / F.col("previous") * F.lit(100.0))
+        .otherwise(F.lit(0.0)).alias("momentum"),
+    )
+
+
 def trend_points(daily: DataFrame, n: int = 90) -> DataFrame:
     """Rows of the rating trend: last n days, rated days only, with a 0-based position x."""
     rated = last_rows(daily, n).where(F.col("daily_avg_rating").isNotNull())

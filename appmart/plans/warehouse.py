@@ -519,3 +519,14 @@ def app_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "app_id", "app_name", "n_reviews", catalog.alias("catalog_rating"), "review_rating",
         round2(F.col("review_rating") - catalog).alias("drift"),
     )
+
+
+def category_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app category: mean daily fact count of its last 30 active days against the 30 before, in percent."""
+    from appmart.operators.panels import momentum_by_group
+
+    t = _star(spark, data_dir)
+    facts = t["fact_reviews"].join(t["dim_apps"].select("app_key", "category_key"), "app_key") \
+        .join(t["dim_categories"], "category_key")
+    daily = facts.groupBy("category_name", "date_key").agg(F.count(F.lit(1)).alias("n_reviews"))
+    return momentum_by_group(daily, "category_name", "date_key", "n_reviews")

@@ -67,3 +67,14 @@ def test_winner_and_at_risk_thresholds(spark):
     assert (q.median_reviews, q.rating_threshold) == (19.0, 4.0)
     shares = panels.market_share(panels.top_apps_by_volume(k)).collect()
     assert abs(sum(s.share_pct for s in shares) - 100.0) < 1e-9
+
+
+def test_momentum_by_group_matches_single_series(spark):
+    rows = [("a", i, c) for i, c in enumerate([2] * 30 + [3] * 30)]
+    rows += [("b", i, c) for i, c in enumerate([1] * 10 + [4] * 30)]
+    rows += [("c", 0, 5)]
+    daily = spark.createDataFrame(rows, "g string, day int, n bigint")
+    out = {r.g: r for r in panels.momentum_by_group(daily, "g", "day", "n").collect()}
+    assert out["a"].momentum == 50.0
+    assert abs(out["b"].momentum - 100 / 3) < 1e-9
+    assert (out["c"].recent, out["c"].previous, out["c"].momentum) == (5.0, 5.0, 0.0)
