@@ -26,14 +26,16 @@ def write_json_array_files(
     """Write ``df`` as files that each hold one JSON array of objects; NULLs are written as null.
 
     Rows are spread over ``ceil(n / records_per_file)`` hash buckets of the
-    ``order_by`` columns; inside a file the objects follow ``order_by``.
+    ``order_by`` columns and a row id; inside a file the objects follow ``order_by``.
     ``mode="overwrite"`` replaces earlier output at ``path``.
     """
     n_rows = df.count()
     n_files = max(1, -(-n_rows // records_per_file))
     columns = df.columns
+    # The row id joins the hash so that repeated keys (copies of one record)
+    # spread over buckets instead of filling one.
     keyed = df.select(
-        F.pmod(F.xxhash64(*order_by), F.lit(n_files)).alias("_bucket"),
+        F.pmod(F.xxhash64(*order_by, F.monotonically_increasing_id()), F.lit(n_files)).alias("_bucket"),
         F.struct(*[F.col(c) for c in order_by]).alias("_order"),
         F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_WRITE_OPTIONS).alias("_json"),
     )

@@ -55,3 +55,20 @@ def test_nested_timestamps_parse_back(spark, small):
         | ~F.col("repliedAt").eqNullSafe(F.col("replied_text").cast("timestamp_ntz"))
     )
     assert joined.count() == flat.count() and bad.count() == 0
+
+
+def test_repeated_keys_spread_over_files(spark, tmp_path):
+    import glob
+    import json
+
+    from appmart.sources.json_files import write_json_array_files
+
+    # One made-up record repeated 60 times: copies must not all land in one file.
+    df = spark.createDataFrame([(1, "same")] * 60, "record_no bigint, title string")
+    out = str(tmp_path / "copies")
+    write_json_array_files(df, out, ["record_no"], records_per_file=10)
+    sizes = []
+    for path in glob.glob(f"{out}/part-*"):
+        with open(path, encoding="utf-8") as f:
+            sizes.append(len(json.load(f)))
+    assert sum(sizes) == 60 and max(sizes) < 60
