@@ -9,6 +9,7 @@ folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
@@ -76,6 +77,7 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([root, "appmart", digest, *parts])
 
 
+@functools.cache
 def _code_digest() -> str:
     """Digest of the package's source, so stored tables of older code are never reused."""
     package = os.path.dirname(os.path.abspath(__file__))
