@@ -19,6 +19,7 @@ from appmart.functions import (
     round_int_half_even,
 )
 from appmart.operators import clean as clean_ops
+from appmart.operators import history as history_ops
 from appmart.operators import kpis as kpi_ops
 from appmart.operators import panels
 from appmart.plans.common import inputs, store_table, workspace
@@ -106,10 +107,8 @@ def cast_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def developer_names_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trimmed developer names of each catalogue scrape run."""
-    from appmart.operators.history import developer_names_by_run as names
-
     (app_records,) = inputs(spark, data_dir, "app_records")
-    return names(app_records)
+    return history_ops.developer_names_by_run(app_records)
 
 
 # Serving layer ------------------------------------------------------------
