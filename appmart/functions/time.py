@@ -46,11 +46,8 @@ def parse_review_time(c: Column | str) -> Column:
     of 16 or more ASCII digits holding epoch nanoseconds. Anything else is NULL.
     """
     c = _col(c)
-    iso = F.concat_ws(
-        " ",
-        F.regexp_extract(c, ISO_DATETIME_PATTERN, 1),
-        F.regexp_extract(c, ISO_DATETIME_PATTERN, 2),
-    ).try_cast("timestamp_ntz")
+    # Under the match guard below, one replacement leaves exactly "date time".
+    iso = F.regexp_replace(c, ISO_DATETIME_PATTERN, "$1 $2").try_cast("timestamp_ntz")
     millis = F.get_json_object(c, "$['$date']")
     millis_ts = F.when(
         c.startswith("{") & millis.rlike(r"^-?[0-9]+$"),
