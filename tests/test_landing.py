@@ -63,3 +63,54 @@ def test_quality_report_has_all_tests(spark, small):
         "not_null", "unique", "accepted_values", "relationships", "no_orphan_reviews",
         "rating_distribution_sane", "no_data_loss",
     }
+
+
+def test_incremental_fact_resumes_after_a_stop(spark, small):
+    import uuid
+
+    old_tag = spark.conf.get("spark.appmart.run.tag")
+    spark.conf.set("spark.appmart.run.tag", f"resume-{uuid.uuid4().hex}")
+    try:
+        landing = warehouse._review_landing(spark, small).table()
+        loads = warehouse._loads(landing)
+        middle = loads[len(loads) // 2]
+        # A run that stopped after the middle load: only those loads had been landed.
+        first = warehouse._fact_incremental(spark, small, landing.where(F.col("_loaded_at") <= F.lit(str(middle))
+                                                                          .cast("timestamp_ntz")))
+        assert first.where(F.col("_loaded_at") > F.lit(str(middle)).cast("timestamp_ntz")).count() == 0
+        resumed = warehouse._fact_incremental(spark, small, landing)
+        full = warehouse.fact_reviews_full(spark, small)
+        assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.appmart.run.tag", old_tag)
+
+
+def test_incremental_fact_upserts_colliding_review_ids(spark, small):
+    import uuid
+
+    from appmart.operators import incremental as inc
+    from appmart.operators import staging as stg
+    from appmart.operators import star
+
+    old_tag = spark.conf.get("spark.appmart.run.tag")
+    spark.conf.set("spark.appmart.run.tag", f"collide-{uuid.uuid4().hex}")
+    try:
+        landing = warehouse._review_landing(spark, small).table()
+        loads = warehouse._loads(landing)
+        middle = F.lit(str(loads[len(loads) // 2])).cast("timestamp_ntz")
+        first = warehouse._fact_incremental(spark, small, landing.where(F.col("_loaded_at") <= middle))
+        first_rows = first.collect()
+        mark = max(r._loaded_at for r in first_rows)
+        # The earliest file disappears from the landing table, so re-sent copies become first copies.
+        shrunk = landing.where(F.col("_loaded_at") != F.lit(str(loads[0])).cast("timestamp_ntz"))
+        dims = warehouse._dimensions(spark, small)
+        delta = star.fact_rows(stg.stg_reviews(shrunk).where(F.col("_loaded_at") > F.lit(str(mark))
+                                                              .cast("timestamp_ntz")),
+                               dims["dim_apps"], dims["dim_date"])
+        first_frame = spark.createDataFrame(first_rows, first.schema)
+        assert delta.join(first_frame, "review_id", "left_semi").count() > 0
+        expected = inc.upsert_by_key(first_frame, delta, "review_id")
+        resumed = warehouse._fact_incremental(spark, small, shrunk)
+        assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.appmart.run.tag", old_tag)
