@@ -277,7 +277,7 @@ def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame) ->
     loads = [load for load in _loads(landing) if applied is None or load.isoformat() > applied]
     if not loads and fact is not None:
         return fact
-    staged = store_table(spark, data_dir, WAREHOUSE, "stg_reviews", stg.stg_reviews(landing))
+    staged = _staged_reviews(spark, data_dir, landing)
     mark = None if fact is None else fact.agg(F.max("_loaded_at")).first()[0]
     if loads:
         pending = inc.high_water_delta(staged, mark).where(
@@ -306,6 +306,49 @@ def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame) ->
     return fact
 
 
+STAGED_FILES_SCHEMA = "_source_file STRING, _loaded_at TIMESTAMP_NTZ"
+
+
+def _staged_reviews(spark: SparkSession, data_dir: str, landing: DataFrame) -> DataFrame:
+    """Staged reviews of ``landing``, maintained file by file instead of recomputed over all history.
+
+    The stored staging table lists the landed files it has seen. When files
+    were only added, and all of them were loaded after every staged file, the
+    new files' valid rows are reduced to their first copy per review id, ids
+    staged before are dropped with an anti-join, and the rest is appended: no
+    shuffle touches the staged history. If a staged file left the landing
+    table, or a new file is older than staged ones, staging is recomputed in
+    full. Either way the result equals staging over everything landed.
+    """
+    table_dir = workspace(spark, data_dir, WAREHOUSE, "staged_reviews")
+    files_dir = f"{table_dir}/_files"
+    landed_files = landing.select("_source_file", "_loaded_at").distinct().cache()
+    staged = store.read_current(spark, table_dir)
+    staged_files = store.read_current(spark, files_dir)
+    if staged is not None and staged_files is not None:
+        removed = staged_files.join(landed_files, ["_source_file", "_loaded_at"], "left_anti")
+        new_files = landed_files.join(staged_files, ["_source_file", "_loaded_at"], "left_anti").cache()
+        newest_staged = staged_files.agg(F.max("_loaded_at")).first()[0]
+        oldest_new = new_files.agg(F.min("_loaded_at")).first()[0]
+        if removed.isEmpty() and (oldest_new is None or newest_staged is None or oldest_new > newest_staged):
+            if oldest_new is not None:
+                rows = landing.join(new_files.select("_source_file", "_loaded_at"), ["_source_file", "_loaded_at"],
+                                    "left_semi")
+                label = f"files-{_load_label(oldest_new)}"
+                first_copies = stg.stg_reviews(rows)
+                fresh = first_copies.join(staged.select("review_id"), "review_id", "left_anti")
+                staged = store.append_part(fresh, table_dir, label)
+                store.append_part(new_files, files_dir, label)
+            new_files.unpersist()
+            landed_files.unpersist()
+            return staged
+        new_files.unpersist()
+    staged = store.write_version(stg.stg_reviews(landing), table_dir, "full")
+    store.write_version(landed_files, files_dir, "full")
+    landed_files.unpersist()
+    return staged
+
+
 def _fact_load_by_load(spark, staged, dims, fact, mark, loads, table_dir, progress_file) -> DataFrame:
     """Apply pending loads one at a time: delta above the mark, joined, then upserted by review id."""
     for load in loads:
