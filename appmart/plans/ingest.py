@@ -79,14 +79,17 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review of every fetched page, with its position and the page it came from."""
     return _flat(spark, data_dir)
 
 
 def newest_reviews_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 newest distinct reviews of each app, each in its latest fetched version."""
     return ops.newest_reviews_per_app(_flat(spark, data_dir), 50)
 
 
 def nested_timestamps_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review pages with every nested review time rewritten as ISO-8601 text."""
     (pages,) = inputs(spark, data_dir, "review_pages")
     return ops.nested_timestamps_to_iso(pages)
 

@@ -119,6 +119,7 @@ def app_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_rating_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app: reviews rated two or less, reviews with an id, and their rounded share in percent."""
     return kpi_ops.low_rating_share(_clean_reviews(spark, data_dir))
 
 
@@ -128,72 +129,89 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of clean reviews per observed score value."""
     return kpi_ops.rating_histogram(_clean_reviews(spark, data_dir))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: reviewed apps, total reviews and the unweighted mean of the rounded app ratings."""
     return kpi_ops.market_overview(_kpis(spark, data_dir))
 
 
 # Dashboard datasets -------------------------------------------------------
 
 def short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12, 15, 20 and 30 character display labels of every reviewed app."""
     return panels.short_labels(_kpis(spark, data_dir))
 
 
 def quality_vs_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps with ten or more reviews: label, volume, rating, low share and bubble size."""
     return panels.quality_vs_popularity(_kpis(spark, data_dir))
 
 
 def quadrant_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: exact median review count of credible apps and the fixed rating line."""
     return panels.quadrant_thresholds(_kpis(spark, data_dir))
 
 
 def approx_quadrant_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: approximate median review count of credible apps, for very large catalogues."""
     return panels.approx_quadrant_thresholds(_kpis(spark, data_dir))
 
 
 def top_apps_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-reviewed apps with a 15-character label."""
     return panels.top_apps_by_volume(_kpis(spark, data_dir))
 
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each top-ten app's share of the top ten's reviews, in percent."""
     return panels.market_share(panels.top_apps_by_volume(_kpis(spark, data_dir)))
 
 
 def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-rated apps among those with twenty or more reviews."""
     return panels.top_performers(_kpis(spark, data_dir))
 
 
 def danger_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five apps with the highest low-rating share among those with ten or more reviews."""
     return panels.danger_zone(_kpis(spark, data_dir))
 
 
 def winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of apps with 20+ reviews rated 4.2 or better, and the best three."""
     return panels.winners(_kpis(spark, data_dir))
 
 
 def at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of apps with 10+ reviews and over 40% low ratings, and the worst two."""
     return panels.at_risk(_kpis(spark, data_dir))
 
 
 def rating_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean rating over the last 180 days that have reviews."""
     return panels.rating_evolution(_daily(spark, data_dir))
 
 
 def volume_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily review counts with a trailing thirty-row moving average."""
     return panels.volume_moving_average(_daily(spark, data_dir))
 
 
 def review_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: mean daily review count of the last 30 active days against the 30 before."""
     return panels.review_momentum(_daily(spark, data_dir))
 
 
 def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: least-squares trend of the daily mean rating over the last 90 active days."""
     return panels.rating_trend(_daily(spark, data_dir))
 
 
 def rating_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and fitted daily mean rating at each point of the rating trend."""
     return panels.rating_trend_line(_daily(spark, data_dir))
 
 

@@ -100,6 +100,7 @@ def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_batch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch delivery and canonical review field: which source field feeds it."""
     (lines,) = inputs(spark, data_dir, "review_lines")
     return resolve_aliases(lines)
 
@@ -123,6 +124,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation and staging ------------------------------------------------------
 
 def filter_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review records passing the validity rules, before any deduplication."""
     (records,) = inputs(spark, data_dir, "review_records")
     return stg.filter_valid_reviews(records)
 
@@ -134,16 +136,19 @@ def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged catalogue of the landing table: one typed row per trimmed app id."""
     return stg.stg_apps(landing_catalog(spark, data_dir))
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged reviews of the landing table: the earliest landed valid copy per review id."""
     return stg.stg_reviews(_review_landing(spark, data_dir).table())
 
 
 # Dimensions ------------------------------------------------------------------
 
 def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category dimension keyed by the MD5 of the name."""
     return star.dim_categories(stg_apps(spark, data_dir))
 
 
@@ -170,14 +175,17 @@ def snapshot_developers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def developer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 developer history after every catalogue run."""
     return snapshot_developers(spark, data_dir)
 
 
 def dim_developers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every developer version with its hashed key and current flag."""
     return star.dim_developers(developer_history(spark, data_dir))
 
 
 def dim_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App dimension with hashed keys and keys of the current developer and the category."""
     apps = stg_apps(spark, data_dir)
     return star.dim_apps(apps, dim_developers(spark, data_dir), star.dim_categories(apps))
 
@@ -416,38 +424,46 @@ def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataF
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every column declared to be filled (20 rows)."""
     return q.check_not_null(_quality_inputs(spark, data_dir)[0])
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values repeated in columns declared unique."""
     return q.check_unique(_quality_inputs(spark, data_dir)[0])
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag values outside true and false."""
     dims = _dimensions(spark, data_dir)
     return q.check_accepted_values(dims)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign-key values of the star schema without a parent row."""
     return q.check_relationships(_quality_inputs(spark, data_dir)[0])
 
 
 def check_no_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose app key is NULL or names no app."""
     tables, _ = _quality_inputs(spark, data_dir)
     return q.check_no_orphans(tables["fact_reviews"], tables["dim_apps"])
 
 
 def check_dominant_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rating held by more than 95% of the facts."""
     tables, _ = _quality_inputs(spark, data_dir)
     return q.check_dominant_rating(tables["fact_reviews"])
 
 
 def check_no_ghost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row when the fact holds more distinct review ids than staging."""
     tables, staged = _quality_inputs(spark, data_dir)
     return q.check_no_ghost_rows(tables["fact_reviews"], staged)
 
 
 def approx_review_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct review ids in the fact and in staging (within 2%)."""
     tables, staged = _quality_inputs(spark, data_dir)
     return q.approx_review_id_counts(tables["fact_reviews"], staged)
 
