@@ -64,3 +64,11 @@ def test_run_by_run_equals_one_pass(spark, sf001):
     one_pass = sorted(tuple(r) for r in h.history_from_runs(names).collect())
     assert stepwise == one_pass
     assert len(stepwise) > 0
+
+
+def test_snapshot_job_rerun_changes_nothing(spark, small):
+    from appmart.plans import warehouse
+
+    first = sorted(map(tuple, warehouse.snapshot_developers(spark, small).collect()), key=repr)
+    again = sorted(map(tuple, warehouse.snapshot_developers(spark, small).collect()), key=repr)
+    assert first == again and len(first) > 0
