@@ -377,9 +377,19 @@ def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFra
     name and line) are stored as one folder of an append-only log, and the
     folder joins the table's list after the load; rows are never deleted. The
     table is read by merging the log: per review id, the winner of the latest
-    load. Pending loads are computed in one job.
+    load. Pending loads are computed in one job. When the log holds more than
+    ``COMPACT_AFTER_PARTS`` folders, the merged table is written as one new
+    version, so reads stay one pass over about one copy of the data.
     """
-    landing = _review_landing(spark, data_dir).table()
+    return _latest_versions(spark, data_dir, _review_landing(spark, data_dir).table())
+
+
+COMPACT_AFTER_PARTS = 32
+
+
+def _latest_versions(spark: SparkSession, data_dir: str, landing: DataFrame,
+                     compact_after: int = COMPACT_AFTER_PARTS) -> DataFrame:
+    """The latest-version table over ``landing``, the landing review table after all loads."""
     table_dir = workspace(spark, data_dir, WAREHOUSE, "latest_review_versions")
     progress_file = f"{table_dir}/_APPLIED"
     applied = store.read_text_file(spark, progress_file)
@@ -401,7 +411,10 @@ def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFra
     log = store.read_current(spark, table_dir)
     if log is None:
         return spark.createDataFrame([], stg.stg_reviews(landing).schema)
-    return inc.latest_version_per_key(log, "review_id", ["_loaded_at"]).select(*stg.STG_REVIEW_COLUMNS)
+    merged = inc.latest_version_per_key(log, "review_id", ["_loaded_at"]).select(*stg.STG_REVIEW_COLUMNS)
+    if len(store.current_parts(spark, table_dir)) > compact_after:
+        return store.write_version(merged, table_dir, "compacted")
+    return merged
 
 
 # Data quality --------------------------------------------------------------------

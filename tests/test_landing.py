@@ -114,3 +114,27 @@ def test_incremental_fact_upserts_colliding_review_ids(spark, small):
         assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     finally:
         spark.conf.set("spark.appmart.run.tag", old_tag)
+
+
+def test_latest_versions_compaction_keeps_the_result(spark, small):
+    import uuid
+
+    from appmart.session import workspace
+    from appmart.sources import store
+
+    old_tag = spark.conf.get("spark.appmart.run.tag")
+    spark.conf.set("spark.appmart.run.tag", f"compact-{uuid.uuid4().hex}")
+    try:
+        landing = warehouse._review_landing(spark, small).table()
+        loads = warehouse._loads(landing)
+        middle = F.lit(str(loads[len(loads) // 2])).cast("timestamp_ntz")
+        warehouse._latest_versions(spark, small, landing.where(F.col("_loaded_at") <= middle), compact_after=2)
+        compacted = warehouse._latest_versions(spark, small, landing, compact_after=2)
+        table_dir = workspace(spark, small, "warehouse", "latest_review_versions")
+        assert len(store.current_parts(spark, table_dir)) == 1
+        again = warehouse._latest_versions(spark, small, landing, compact_after=2)
+        want = warehouse.stg_reviews(spark, small).select("review_id").distinct().count()
+        rows = sorted(map(tuple, compacted.collect()), key=repr)
+        assert rows == sorted(map(tuple, again.collect()), key=repr) and len(rows) == want
+    finally:
+        spark.conf.set("spark.appmart.run.tag", old_tag)
