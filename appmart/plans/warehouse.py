@@ -275,8 +275,13 @@ def fact_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_incremental(spark, data_dir, _review_landing(spark, data_dir).table())
 
 
-def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame) -> DataFrame:
-    """The incremental fact over ``landing``, the landing review table after all loads."""
+def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame,
+                      compact_after: int = 32) -> DataFrame:
+    """The incremental fact over ``landing``, the landing review table after all loads.
+
+    After a run that leaves more than ``compact_after`` folders in the table,
+    the fact is rewritten as one folder, so reads do not list ever more parts.
+    """
     dims = _dimensions(spark, data_dir)
     table_dir = workspace(spark, data_dir, WAREHOUSE, "fact_reviews")
     progress_file = f"{table_dir}/_APPLIED"
@@ -307,6 +312,8 @@ def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame) ->
                 replace = False
             store.write_text_file(spark, progress_file, load.isoformat())
         fact = store.read_current(spark, table_dir)
+        if fact is not None and len(store.current_parts(spark, table_dir)) > compact_after:
+            fact = store.write_version(fact, table_dir, "compacted")
     if fact is None:
         fact = store.write_version(
             star.fact_rows(staged.limit(0), dims["dim_apps"], dims["dim_date"]), table_dir, "empty"

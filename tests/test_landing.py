@@ -78,9 +78,14 @@ def test_incremental_fact_resumes_after_a_stop(spark, small):
         first = warehouse._fact_incremental(spark, small, landing.where(F.col("_loaded_at") <= F.lit(str(middle))
                                                                           .cast("timestamp_ntz")))
         assert first.where(F.col("_loaded_at") > F.lit(str(middle)).cast("timestamp_ntz")).count() == 0
-        resumed = warehouse._fact_incremental(spark, small, landing)
+        # The resumed run also compacts the table into one folder.
+        resumed = warehouse._fact_incremental(spark, small, landing, compact_after=2)
         full = warehouse.fact_reviews_full(spark, small)
         assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+        from appmart.session import workspace
+        from appmart.sources import store
+
+        assert len(store.current_parts(spark, workspace(spark, small, "warehouse", "fact_reviews"))) == 1
     finally:
         spark.conf.set("spark.appmart.run.tag", old_tag)
 
