@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appmart.functions.time import ntz_literal
-
-from appmart.functions import trim_spaces
+from appmart.functions import ntz_literal, trim_spaces
 
 HISTORY_SCHEMA = "developer_name STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
 

@@ -16,9 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appmart.functions.time import ntz_literal
-
-from appmart.functions import round2
+from appmart.functions import ntz_literal, round2
 from appmart.operators import history as history_ops
 from appmart.operators.dedup import keep_first
 from appmart.operators import incremental as inc

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmart.functions.time import ntz_literal
-
 from appmart.sources.csv_files import read_csv
 from appmart.sources.review_lines import FIELD_ALIASES
 
