@@ -71,3 +71,21 @@ def test_history_intervals_never_overlap(spark, sf001):
     assert overlaps.count() == 0
     assert history.where(F.col("valid_to").isNull()).groupBy("developer_name").count() \
         .where(F.col("count") > 1).count() == 0
+
+
+def test_dedup_and_top_n_with_a_key_holding_a_third_of_rows(spark):
+    from appmart.operators.dedup import keep_first, keep_top_n
+
+    # Made-up rows: key "hot" and the NULL key each hold about a third of all rows.
+    rows = [("hot" if i % 3 == 0 else (None if i % 3 == 1 else f"k{i % 50}"), (i * 7919) % 10007, i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v bigint, i bigint").repartition(6)
+    first = {r.k: (r.v, r.i) for r in keep_first(df, ["k"], ["v", "i"]).collect()}
+    expected = {}
+    for k, v, i in rows:
+        if k not in expected or (v, i) < expected[k]:
+            expected[k] = (v, i)
+    assert first == expected
+    top = keep_top_n(df, ["k"], [F.desc("v"), "i"], 5).where(F.col("k") == "hot").orderBy("rank").collect()
+    want = sorted(((v, i) for k, v, i in rows if k == "hot"), key=lambda t: (-t[0], t[1]))[:5]
+    assert [(r.v, r.i) for r in top] == want and [r.rank for r in top] == [1, 2, 3, 4, 5]
