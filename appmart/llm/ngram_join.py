@@ -3,10 +3,9 @@
 Documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join never compares all pairs and loses no link:
 
-1. **Keys.** The shingle hashes of a document are dealt into parts, one more
-   than two linked sets can have differing shingles (with a few to spare for
-   empty parts). Two linked sets then agree in a whole part, so the hash of
-   each part is a key that linked documents share. Sets of different size
+1. **Keys.** The shingle hashes of a document are dealt into more parts than
+   two linked sets can have differing shingles. Two linked sets then agree in
+   whole parts, so the hash of a part is a key that linked documents share. Sets of different size
    meet because a document near the end of a size class also makes the keys
    of the next class.
 2. **Families.** Documents that share a key are joined to the first of them,
@@ -69,29 +68,30 @@ def set_digest(shingles: np.ndarray) -> int:
 
 
 class PartKeys:
-    """Keys of shingle sets such that any two sets that link share one."""
+    """Keys of shingle sets such that any two sets that link share one.
+
+    A set makes no key of its smallest parts, which other texts with a common
+    passage would often share. Two sets that link agree in more parts than are
+    left out, and the parts in which they agree have equal sizes in both, so
+    at least one of these makes a key in both.
+    """
 
     def __init__(self, percent: int):
         self.percent = percent
-        self._classes: list[tuple[int, int, int]] = [(1, 1, 1)]  # smallest and largest size, number of parts
+        #: By size class: smallest and largest size, number of parts, and how many of them make keys.
+        self._classes: list[tuple[int, int, int, int]] = [(1, 1, 1, 1)]
 
-    def _class(self, k: int) -> tuple[int, int, int]:
+    def _class(self, k: int) -> tuple[int, int, int, int]:
         while len(self._classes) <= k:
             low = self._classes[-1][1] + 1
             # A partner has at most size / percent shingles: never beyond the next class.
             high = max(int(low * CLASS_RATIO), -(-100 * low // self.percent))
-            differing = int(2 * high * (100 - self.percent) / (100 + self.percent) + 1e-9)
-            spare = 0
-            if differing:
-                for _ in range(20):
-                    parts = differing + 1 + spare
-                    empty = parts * np.exp(-self.percent / 100 * low / parts)
-                    spare = max(spare, int(np.ceil(empty + 2 * np.sqrt(empty))))
-            self._classes.append((low, high, differing + 1 + spare))
+            differing = 2 * high * (100 - self.percent) // (100 + self.percent)
+            self._classes.append((low, high, differing + 1 + -(-3 * differing // 10), differing + 1))
         return self._classes[k]
 
     def _keys(self, shingles: np.ndarray, k: int) -> np.ndarray:
-        low, high, parts = self._class(k)
+        _, _, parts, kept = self._class(k)
         scrambled = mix(shingles + np.uint64(k))
         part = ((scrambled >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         # Sums of 32-bit halves stay exact in doubles.
@@ -103,10 +103,7 @@ class PartKeys:
             + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             + np.uint64(k)
         )
-        filled = np.bincount(part, minlength=parts) > 0
-        differing = int(2 * high * (100 - self.percent) / (100 + self.percent) + 1e-9)
-        # Two sets may agree in empty parts only if both have this many of them.
-        return keys if parts - filled.sum() >= parts - differing else keys[filled]
+        return keys[np.argsort(-np.bincount(part, minlength=parts), kind="stable")[:kept]]
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         n = len(shingles)
@@ -240,63 +237,56 @@ def _candidate_links(docs: DataFrame, text_column: str, width: int, percent: int
     )
 
 
-def _links_in_families(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Verified links between the sets of each family; ``members`` has family, digest, n_shingles, text."""
+def _sets(members: DataFrame, docs: DataFrame, id_column: str, text_column: str, width: int) -> DataFrame:
+    """Add the packed shingle set to ``members`` (id, digest and further columns)."""
+    columns = [c for c in members.columns if c != "id"]
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    at = columns.index("digest")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, batch.column(3)):
-                found = shingle_sets(part.column(3), width)
+            for part in slices(batch, batch.column(len(columns))):
+                found = shingle_sets(part.column(len(columns)), width)
+                digests = part.column(at).to_pylist()
                 # Where rows repeat an id, only the text that the digest stands for counts.
-                same = [len(s) > 0 and set_digest(s) == d for s, d in zip(found, part.column(1).to_pylist(), strict=True)]
+                same = [len(s) > 0 and set_digest(s) == d for s, d in zip(found, digests, strict=True)]
                 packed = pa.array([s.tobytes() for s in found], pa.binary())
-                yield pa.record_batch(
-                    [*part.columns[:3], packed], ["family", "digest", "n_shingles", "shingles"]
-                ).filter(pa.array(same))
+                yield pa.record_batch([*part.columns[:-1], packed], [*columns, "shingles"]).filter(pa.array(same))
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in members.dtypes if name != "id")
+    return members.join(texts, "id").select(*columns, "text").mapInArrow(to_sets, f"{kinds}, shingles binary")
+
+
+def _search(groups: DataFrame, percent: int, *keys: str) -> DataFrame:
+    """Links inside each group of sets; rows with ``side`` 0 are held against all, or against side 1 if there is one."""
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("side", "ascending"), ("digest", "ascending")])
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
         side, digest = table["side"].to_numpy(), table["digest"].to_numpy()
-        found = np.array(
-            search_links(sets, percent, int((side == 0).sum()) if side[-1] else None), np.int64
-        ).reshape(-1, 2)
+        found = search_links(sets, percent, int((side == 0).sum()) if side[-1] else None)
+        found = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": digest[found[:, 0]], "b": digest[found[:, 1]]})
 
-    def search_groups(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).applyInArrow(search, "a long, b long")
+    return groups.groupBy(*keys).applyInArrow(search, "a long, b long")
 
-    sets = stored(members.mapInArrow(to_sets, "family long, digest long, n_shingles long, shingles binary"))
-    volume = sets.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.min("digest").alias("pivot")
-    )
-    sized = sets.join(volume, "family")
-    links = search_groups(sized.where("blocks = 1").withColumn("side", F.lit(0)), "family")
-    if volume.where("blocks > 1").isEmpty():
-        return links
 
-    # Families beyond one task: link to the pivot first, then search only from the sets it did not link.
-    large = sized.where("blocks > 1").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
+def _links_in_large_families(sets: DataFrame, percent: int) -> DataFrame:
+    """Links in families beyond one task: first to the pivot, then from the sets that the pivot did not link."""
+    sets = stored(sets.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int")))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)).alias("block")
-    pivots = large.where("digest = pivot").select("family", every_block, "digest", "shingles", F.lit(0).alias("side"))
-    others = large.where("digest <> pivot").select("family", "block", "digest", "shingles", F.lit(1).alias("side"))
-    to_pivot = stored(search_groups(pivots.unionByName(others), "family", "block"))
-    outside = large.join(to_pivot.select(F.col("b").alias("digest")), "digest", "left_anti").where("digest <> pivot")
-    probes = outside.select(
-        "family",
-        F.col("block").alias("probe"),
-        every_block,
-        "digest",
-        "shingles",
-        F.lit(0).alias("side"),
+    columns = ["family", "block", "digest", "shingles", "side"]
+    pivots = sets.where("digest = pivot").withColumn("side", F.lit(0)).select("family", every_block, *columns[2:])
+    others = sets.where("digest <> pivot").withColumn("side", F.lit(1)).select(*columns)
+    to_pivot = stored(_search(pivots.unionByName(others), percent, "family", "block"))
+    outside = sets.join(to_pivot.select(F.col("b").alias("digest")), "digest", "left_anti").where("digest <> pivot")
+    probes = (
+        outside.withColumns({"probe": F.col("block"), "side": F.lit(0)})
+        .select("family", "probe", every_block, *columns[2:])
     )
     probed = probes.select("family", "probe", "block").distinct()
-    indexed = large.join(probed, ["family", "block"]).select(
-        "family", "probe", "block", "digest", "shingles", F.lit(1).alias("side")
-    )
-    return links.unionByName(to_pivot).unionByName(
-        search_groups(probes.unionByName(indexed), "family", "probe", "block")
-    )
+    indexed = sets.join(probed, ["family", "block"]).withColumn("side", F.lit(1)).select(*probes.columns)
+    return to_pivot.unionByName(_search(probes.unionByName(indexed), percent, "family", "probe", "block"))
 
 
 def near_duplicate_components(
@@ -326,9 +316,18 @@ def near_duplicate_components(
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
         .join(families.select(F.col("node").alias("digest"), F.col("component").alias("family")), "digest")
     )
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    members = chosen.join(texts, "id").select("family", "digest", "n_shingles", "text")
-    components = connected_components(_links_in_families(members, width, percent))
+    volume = chosen.groupBy("family").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.min("digest").alias("pivot")
+    )
+    members = stored(chosen.join(volume, "family").drop("n_shingles"))
+    small = members.where("blocks = 1").select("id", "digest", "family", F.lit(0).alias("side"))
+    links = _search(_sets(small, docs, id_column, text_column, width), percent, "family")
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        links = links.unionByName(
+            _links_in_large_families(_sets(large, docs, id_column, text_column, width), percent)
+        )
+    components = connected_components(links)
     grouped = profiles.join(components.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.coalesce("component", "digest")
     )
