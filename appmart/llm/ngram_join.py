@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appmart.llm.components import connected_components
-from appmart.llm.storage import stored
+from appmart.llm.storage import stored, within_reach
 from appmart.llm.text import SegmentHasher, mix, shingle_hashes, slices, utf8, words
 
 # Words are separated by ASCII white space.
@@ -254,7 +254,7 @@ def _sets(members: DataFrame, docs: DataFrame, id_column: str, text_column: str,
                 yield pa.record_batch([*part.columns[:-1], packed], [*columns, "shingles"]).filter(pa.array(same))
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in members.dtypes if name != "id")
-    return members.join(texts, "id").select(*columns, "text").mapInArrow(to_sets, f"{kinds}, shingles binary")
+    return texts.join(within_reach(members), "id").select(*columns, "text").mapInArrow(to_sets, f"{kinds}, shingles binary")
 
 
 def _search(groups: DataFrame, percent: int, *keys: str) -> DataFrame:
@@ -350,7 +350,5 @@ def keep_one_per_group(
     document without words. Of rows that repeat an id all stay or all go.
     """
     groups = near_duplicate_components(docs, id_column, text_column, width, percent)
-    dropped = groups.groupBy(id_column).agg(F.min("component_id").alias("least")).where(
-        F.col("least") < F.col(id_column)
-    )
-    return docs.join(dropped.select(id_column), id_column, "left_anti").select(*docs.columns)
+    dropped = stored(groups.where(F.col("component_id") < F.col(id_column)).select(id_column).distinct())
+    return docs.join(within_reach(dropped), id_column, "left_anti").select(*docs.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from appmart.session import checkpoint_dir
 
@@ -14,3 +15,16 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Rows of ids and numbers that a join may send to every executor: some 40 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def within_reach(table: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast if it is small enough.
+
+    A join of texts with a small table then doesn't shuffle the texts; with a
+    larger one Spark shuffles both sides.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
