@@ -34,7 +34,7 @@ GROUPS = 1 << 16
 # What a change of language costs, in units of log probability.
 SWITCH = 12.0
 # Texts that go through the Viterbi algorithm side by side.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 _SPANS = "array<struct<start:int,end:int,lang:string>>"
 

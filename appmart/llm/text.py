@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that are treated together; one longer text is treated alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Byte values with A-Z lower-cased.
 LOWER = np.arange(256, dtype=np.uint8)
