@@ -18,10 +18,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _finite(x: Column) -> Column:
+    """NULL for a number beyond the range of doubles, which a cast turns into infinity."""
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
 def number_or_null(c: Column | str) -> Column:
     """The double a text denotes, NULL when it is NULL, empty, NaN, infinite or not a number."""
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return _finite(F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double")))
 
 
 def round_int_half_even(x: Column | str) -> Column:
@@ -53,6 +58,6 @@ def price_from_text(c: Column | str) -> Column:
     """Price text to a number: keep ASCII digits and dots; their decimal value, else 0.0."""
     kept = F.regexp_replace(_col(c), r"[^0-9.]", "")
     return F.coalesce(
-        F.when(kept.rlike(UNSIGNED_DECIMAL_PATTERN), kept.try_cast("double")),
+        _finite(F.when(kept.rlike(UNSIGNED_DECIMAL_PATTERN), kept.try_cast("double"))),
         F.lit(0.0),
     )

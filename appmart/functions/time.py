@@ -55,7 +55,7 @@ def parse_review_time(c: Column | str) -> Column:
     )
     nanos_ts = F.when(
         c.rlike(r"^[0-9]{16,}$"),
-        _from_epoch_seconds(F.floor(c.try_cast("long") / F.lit(1000000000))),
+        _from_epoch_seconds(F.call_function("div", c.try_cast("long"), F.lit(1000000000))),
     )
     return F.when(c.rlike(ISO_DATETIME_PATTERN), iso).otherwise(F.coalesce(millis_ts, nanos_ts))
 

@@ -62,9 +62,14 @@ def land_app_catalog(spark: SparkSession, data_dir: str, run=None) -> DataFrame:
 
 
 def landing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing catalogue of the latest run, loading it when nothing is stored yet."""
+    """The landing catalogue of the latest run, loading it when none or an older run is stored."""
     current = stored_table(spark, data_dir, LANDING, "apps_catalog")
-    return current if current is not None else land_app_catalog(spark, data_dir)
+    if current is not None:
+        (app_records,) = inputs(spark, data_dir, "app_records")
+        newest = app_records.agg(F.max("scraped_at")).first()[0]
+        if newest is None or current.agg(F.max("_loaded_at")).first()[0] == newest:
+            return current
+    return land_app_catalog(spark, data_dir)
 
 
 def land_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +194,12 @@ def dim_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four dimensions, built and stored once per input folder and reused afterwards."""
+    """The four dimensions, built and stored once for each catalogue run and reused until the next."""
     names = ("dim_developers", "dim_categories", "dim_apps")
     stored = {name: stored_table(spark, data_dir, WAREHOUSE, name) for name in names}
-    if any(frame is None for frame in stored.values()):
+    built_from = None if stored["dim_apps"] is None else stored["dim_apps"].agg(F.max("updated_at")).first()[0]
+    newest = landing_catalog(spark, data_dir).agg(F.max("_loaded_at")).first()[0]
+    if any(frame is None for frame in stored.values()) or built_from != newest:
         apps = stg_apps(spark, data_dir)
         developers = store_table(spark, data_dir, WAREHOUSE, "dim_developers", dim_developers(spark, data_dir))
         categories = store_table(spark, data_dir, WAREHOUSE, "dim_categories", star.dim_categories(apps))
@@ -248,12 +255,12 @@ def _loads(landing: DataFrame) -> list:
 
 
 def _load_label(load) -> str:
-    return load.strftime("%Y%m%dT%H%M%S")
+    return load.strftime("%Y%m%dT%H%M%S%f")
 
 
 def _write_by_load(rows: DataFrame, folder: str) -> None:
     """Write rows into one sub-folder per load time (``_load=<label>``); the files keep every column."""
-    label = F.date_format("_loaded_at", "yyyyMMdd'T'HHmmss")
+    label = F.date_format("_loaded_at", "yyyyMMdd'T'HHmmssSSSSSS")
     rows.withColumn("_load", label).write.mode("errorifexists").partitionBy("_load").parquet(folder)
 
 
@@ -435,10 +442,7 @@ def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataF
            for name in ("dim_apps", "dim_developers", "dim_categories")},
         "dim_date": star.dim_date(spark),
     }
-    staged = stored_table(spark, data_dir, WAREHOUSE, "stg_reviews")
-    if staged is None:
-        staged = store_table(spark, data_dir, WAREHOUSE, "stg_reviews", stg.stg_reviews(tables["raw_apps_reviews"]))
-    return tables, staged
+    return tables, _staged_reviews(spark, data_dir, landing)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -542,10 +546,10 @@ def developer_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole warehouse and report every stored table with its row count."""
-    tables, _ = _quality_inputs(spark, data_dir)
+    """Run the whole warehouse, publish staging and all tables under their names, and report their row counts."""
+    tables, staged = _quality_inputs(spark, data_dir)
     report = quality_report(spark, data_dir)
-    published = {**tables, "quality_report": report}
+    published = {**tables, "stg_apps": stg_apps(spark, data_dir), "stg_reviews": staged, "quality_report": report}
     for name, frame in published.items():
         frame.createOrReplaceTempView(name)
     counts = [

@@ -9,7 +9,6 @@ folder.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 import tempfile
@@ -26,6 +25,10 @@ SESSION_SETTINGS = {
 }
 
 
+# Raise this when a change of the code makes stored tables unusable.
+STATE_VERSION = 2
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs rely on and make sure a checkpoint folder exists."""
     for key, value in SESSION_SETTINGS.items():
@@ -56,51 +59,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for the stored tables derived from the input folder ``data_dir``.
 
-    The folder name carries a digest of the input tables' paths, sizes and
-    modification times and of the package's code, so two input folders never
-    share stored state and a changed input starts afresh. Setting
-    ``spark.appmart.run.tag`` gives a run its own folder.
+    The folder is named by the input folder's path, so stored tables carry on
+    when new files arrive there. Setting ``spark.appmart.run.tag`` gives a run
+    its own folder; a new ``STATE_VERSION`` leaves tables of an older layout behind.
     """
     base = checkpoint_dir(spark).rstrip("/")
     # getCheckpointDir appends a per-application folder; keep the stored
     # tables beside it so that later sessions find them again.
     root = base.rsplit("/", 1)[0] if "/" in base.rstrip("/") else base
     tag = spark.conf.get("spark.appmart.run.tag", "") or ""
-    digest = hashlib.sha1((_fingerprint(data_dir) + tag).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(f"{_absolute(data_dir)}|{tag}|{STATE_VERSION}".encode("utf-8")).hexdigest()[:16]
     return "/".join([root, "appmart", digest, *parts])
 
 
-@functools.cache
-def _code_digest() -> str:
-    """Digest of the package's source, so stored tables of older code are never reused."""
-    package = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(folder, name), "rb") as f:
-                    h.update(name.encode("utf-8"))
-                    h.update(f.read())
-    return h.hexdigest()
-
-
-def _fingerprint(data_dir: str) -> str:
-    local = _strip_scheme(data_dir)
-    if not os.path.isdir(local):
-        return data_dir + "|" + _code_digest()
-    items = [os.path.abspath(local), _code_digest()]
-    for name in sorted(os.listdir(local)):
-        full = os.path.join(local, name)
-        try:
-            st = os.stat(full)
-        except OSError:
-            continue
-        items.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    return "|".join(items)
+def _absolute(path: str) -> str:
+    """The same text for a local folder however it is written; paths of other stores stay as they are."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return local.rstrip("/") if "://" in local else os.path.abspath(local)

@@ -26,10 +26,16 @@ DELIVERY = ["source_file", "file_time"]
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and parse the rest into a map of field name to JSON value text."""
-    return lines.where(~F.col("line").rlike(r"^\s*$")).withColumn(
-        "_fields", F.from_json("line", "map<string,string>")
-    )
+    """Drop blank lines and parse the rest into a map of field name to JSON value text.
+
+    Spark's parser stops after the first JSON value and ignores what follows.
+    So the line is parsed as the first element of an array that ends with a
+    marker: text after the object breaks the array or moves the marker.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit(',{"_end":"1"}]')), "array<map<string,string>>")
+    first = F.try_element_at(parsed, F.lit(1))
+    complete = (F.size(parsed) == 2) & (F.try_element_at(F.try_element_at(parsed, F.lit(2)), F.lit("_end")) == "1")
+    return lines.where(~F.col("line").rlike(r"^\s*$")).withColumn("_fields", F.when(complete, first))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

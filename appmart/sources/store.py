@@ -86,11 +86,15 @@ def current_parts(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current table, or None. All parts of a table share one schema."""
+    """The current table, or None.
+
+    The newest part gives the columns: one that older parts lack is NULL in
+    their rows, and one that the newest part no longer has is dropped.
+    """
     parts = current_parts(spark, table_dir)
     if not parts:
         return None
-    return spark.read.parquet(*parts)
+    return spark.read.schema(spark.read.parquet(parts[-1]).schema).parquet(*parts)
 
 
 def _write_part(df: DataFrame, table_dir: str, label: str) -> str:
@@ -138,6 +142,8 @@ def adopt_part(spark: SparkSession, table_dir: str, part_dir: str, replace: bool
     if not part_dir.startswith(prefix):
         raise ValueError(f"{part_dir} is not below {table_dir}")
     names = [] if replace else [p[len(prefix):] for p in current_parts(spark, table_dir)]
+    if part_dir[len(prefix):] in names:
+        raise ValueError(f"{part_dir} is already part of the table")
     write_text_file(spark, f"{table_dir}/{POINTER}", "\n".join([*names, part_dir[len(prefix):]]))
 
 

@@ -17,6 +17,7 @@ from appmart.functions import (
     short_label,
     trim_spaces,
 )
+from appmart.sources.review_lines import malformed_lines
 
 
 def _one_column(spark, values, expr, dtype="string"):
@@ -116,3 +117,19 @@ def test_ntz_literal_ignores_process_and_session_zones(spark):
         time.tzset()
         spark.conf.set("spark.sql.session.timeZone", old_session)
     assert row.a == wall and row.b == dt.datetime(2025, 1, 15, 10, 30)
+
+
+def test_nanoseconds_are_cut_and_numbers_beyond_doubles_are_missing(spark):
+    row = spark.sql("select '1736937000999999999' as t, '1e999' as n, repeat('9', 400) as p").select(
+        parse_review_time("t").cast("string").alias("t"), number_or_null("n").alias("n"), price_from_text("p").alias("p")
+    ).first()
+    assert (row.t, row.n, row.p) == ("2025-01-15 10:30:00", None, 0.0)
+
+
+def test_only_lines_of_one_json_object_are_accepted(spark):
+    lines = ['{"id":"a"}', ' {"id": "b", "x": [1, {"y": 2}]} ', "{}", '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]',
+             '{"a":1},{"b":2}', "[1]", "null", '{"a":', "text", " "]
+    table = spark.createDataFrame(
+        [("f", None, k, line) for k, line in enumerate(lines)], "source_file string, file_time timestamp_ntz, line_no long, line string"
+    )
+    assert sorted(r.line_no for r in malformed_lines(table).collect()) == list(range(3, 11))
