@@ -279,7 +279,8 @@ def _links_in_large_families(sets: DataFrame, percent: int) -> DataFrame:
     pivots = sets.where("digest = pivot").withColumn("side", F.lit(0)).select("family", every_block, *columns[2:])
     others = sets.where("digest <> pivot").withColumn("side", F.lit(1)).select(*columns)
     to_pivot = stored(_search(pivots.unionByName(others), percent, "family", "block"))
-    outside = sets.join(to_pivot.select(F.col("b").alias("digest")), "digest", "left_anti").where("digest <> pivot")
+    linked = to_pivot.select(F.col("a").alias("pivot"), F.col("b").alias("digest"))
+    outside = sets.join(linked, ["pivot", "digest"], "left_anti").where("digest <> pivot")
     probes = (
         outside.withColumns({"probe": F.col("block"), "side": F.lit(0)})
         .select("family", "probe", every_block, *columns[2:])
@@ -316,6 +317,14 @@ def near_duplicate_components(
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
         .join(families.select(F.col("node").alias("digest"), F.col("component").alias("family")), "digest")
     )
+    # Sets link only with sets of similar size, so a family is searched by size class. A set close enough to the
+    # next class to have a partner there belongs to both.
+    own, up_to = (
+        F.floor(F.log(size) / F.log(F.lit(CLASS_RATIO)))
+        for size in (F.col("n_shingles"), F.col("n_shingles") * (100.001 / percent))
+    )
+    classes = F.transform(F.sequence(own, up_to), lambda k: F.xxhash64("family", k))
+    chosen = chosen.withColumn("family", F.explode(classes))
     volume = chosen.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.min("digest").alias("pivot")
     )
