@@ -44,7 +44,7 @@ IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 # Shingles that one search task holds at most, unless one set alone has more.
 BLOCK_SHINGLES = 4_000_000
 
-CLASS_RATIO = 1.5
+CLASS_RATIO = 1.3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -78,21 +78,21 @@ class PartKeys:
 
     def __init__(self, percent: int):
         self.percent = percent
-        #: By size class: smallest and largest size, number of parts, and how many of them make keys.
-        self._classes: list[tuple[int, int, int, int]] = [(1, 1, 1, 1)]
+        self._classes: list[tuple[int, int]] = [(1, 1)]  # smallest and largest size of each
 
-    def _class(self, k: int) -> tuple[int, int, int, int]:
+    def _class(self, k: int) -> tuple[int, int]:
         while len(self._classes) <= k:
             low = self._classes[-1][1] + 1
             # A partner has at most size / percent shingles: never beyond the next class.
-            high = max(int(low * CLASS_RATIO), -(-100 * low // self.percent))
-            differing = 2 * high * (100 - self.percent) // (100 + self.percent)
-            self._classes.append((low, high, differing + 1 + -(-3 * differing // 10), differing + 1))
+            self._classes.append((low, max(int(low * CLASS_RATIO), -(-100 * low // self.percent))))
         return self._classes[k]
 
-    def _keys(self, shingles: np.ndarray, k: int) -> np.ndarray:
-        _, _, parts, kept = self._class(k)
-        scrambled = mix(shingles + np.uint64(k))
+    def _keys(self, shingles: np.ndarray, scheme: int, largest: int) -> np.ndarray:
+        """Keys by one way to deal the shingles; two sets that meet in it have at most ``largest`` shingles together."""
+        differing = largest * (100 - self.percent) // (100 + self.percent)
+        kept = differing + 1
+        parts = kept + -(-3 * differing // 10)
+        scrambled = mix(shingles + np.uint64(scheme))
         part = ((scrambled >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         # Sums of 32-bit halves stay exact in doubles.
         low_half = np.bincount(part, (scrambled & np.uint64(0xFFFFFFFF)).astype(np.float64), parts)
@@ -101,21 +101,26 @@ class PartKeys:
             low_half.astype(np.uint64)
             + (high_half.astype(np.uint64) << np.uint64(20))
             + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            + np.uint64(k)
+            + np.uint64(scheme)
         )
         return keys[np.argsort(-np.bincount(part, minlength=parts), kind="stable")[:kept]]
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        """Keys to meet sets of the same class, and of the next or last one where a partner may be in it."""
         n = len(shingles)
         if not n:
             return shingles
         k = 0
         while self._class(k)[1] < n:
             k += 1
-        keys = self._keys(shingles, k)
-        if 100 * n >= self.percent * self._class(k + 1)[0]:
-            keys = np.concatenate([keys, self._keys(shingles, k + 1)])
-        return keys
+        found = [self._keys(shingles, 2 * k, 2 * self._class(k)[1])]
+        for lower in (k - 1, k):
+            if lower < 0:
+                continue
+            top, above = self._class(lower)[1], self._class(lower + 1)
+            if (self.percent * n <= 100 * top) if lower < k else (100 * n >= self.percent * above[0]):
+                found.append(self._keys(shingles, 2 * lower + 1, top + min(above[1], 100 * top // self.percent)))
+        return np.concatenate(found)
 
 
 def _required(size: int, other: np.ndarray, percent: int) -> np.ndarray:
