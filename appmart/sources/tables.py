@@ -18,6 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A pattern for the table's path: file streams take a single file only by pattern."""
+    return f"{data_dir.rstrip('/')}/{name}.[p]arquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
