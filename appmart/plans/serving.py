@@ -217,7 +217,11 @@ def rating_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row market report; its text is written beside it."""
-    report = panels.dashboard_report(_kpis(spark, data_dir), _daily(spark, data_dir))
+    # Stored once, as both the KPIs and the daily metrics read the clean reviews.
+    reviews = clean_reviews(spark, data_dir)
+    report = panels.dashboard_report(
+        kpi_ops.app_kpis(reviews, _clean_apps(spark, data_dir)), kpi_ops.daily_metrics(reviews)
+    )
     stored = store_table(spark, data_dir, SERVING, "dashboard_report", report)
     store.write_fresh(panels.report_text(stored).coalesce(1),
                       workspace(spark, data_dir, SERVING, "dashboard_report_text"), "report", fmt="text")
