@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
 Terms are words and beginnings of words, so that compounds and inflections of
-an insult count too. From a bounded sample of labelled documents the fit
-keeps the terms that are typical of toxic ones, and their TF-IDF vectors over
-these terms. A text is scored by the votes of its nearest examples by cosine,
-weighted by similarity and by how many labelled documents each example stands
-for; the nearest ids are returned as evidence.
+an insult count too. From the labelled documents, or a sample with both labels
+in their natural proportion if there are very many, the fit keeps the terms
+that are typical of toxic ones, and their TF-IDF vectors over these terms. A
+text is scored by the votes of its nearest examples by cosine, weighted by
+similarity; the nearest ids are returned as evidence.
 
 The examples lie in an inverted index cut into blocks. For each block the
 index knows the largest weight of every term, which bounds the similarity of
@@ -32,8 +32,8 @@ IN_WORD[48:58] = IN_WORD[65:91] = IN_WORD[97:123] = IN_WORD[128:] = True
 # Lengths in bytes of the beginnings of words that are terms.
 BEGINNINGS = (5, 6, 7, 8, 9, 10)
 
-# Labelled documents of each label in the sample, and terms kept, at most.
-EXAMPLES_PER_LABEL = 3000
+# Labelled documents to learn from (about so many if there are more), and terms kept at most.
+MOST_EXAMPLES = 60_000
 MOST_TERMS = 8000
 
 _SCORE = T.StructType().add("score", T.DoubleType()).add("evidence", T.ArrayType(T.LongType()))
@@ -150,23 +150,23 @@ def fit_examples(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    per_label: int = EXAMPLES_PER_LABEL,
+    most_examples: int = MOST_EXAMPLES,
 ) -> NearestExamples:
-    """Fit the index on a sample of at most ``per_label`` labelled documents with each label (0 and 1).
+    """Fit the index on the labelled documents (labels 0 and 1), or on about ``most_examples`` of them if there are more.
 
-    The sample is the same on every run: the labelled ids with the smallest
-    hashes. Labels that are NULL or belong to no document are ignored.
+    Both labels are sampled at one rate: with a larger share of toxic examples,
+    rare words that the few clean ones happen to lack would count as toxic.
+    The sample is the same on every run: the ids with the smallest hashes.
+    Labels that are NULL or belong to no document are ignored.
     """
-    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
+    sample = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
         "id is not null and label in (0, 1)"
     )
-    totals = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    sample = None
-    for label in (0, 1):
-        part = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
-        sample = part if sample is None else sample.unionByName(part)
+    total = sample.count()
+    if total > most_examples:
+        sample = sample.where(F.xxhash64("id") < int(2**64 * most_examples / total) - 2**63)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # The sample has at most twice per_label rows.
+    # The sample has few rows of two numbers each.
     chosen = stored(texts.join(F.broadcast(sample), "id"))
     sizes = {r.label: r.n for r in chosen.groupBy("label").agg(F.count("*").alias("n")).collect()}
 
@@ -217,7 +217,7 @@ def fit_examples(
 
     rows = chosen.mapInArrow(vectorise, "id long, label int, terms array<long>, weights array<double>").toArrow()
     examples = [
-        (i, label, totals[label] / sizes[label], np.array(t, np.int64), np.array(w, np.float64))
+        (i, label, 1.0, np.array(t, np.int64), np.array(w, np.float64))
         for i, label, t, w in zip(*(c.to_pylist() for c in rows.columns), strict=True)
     ]
     return NearestExamples(vectors, examples)

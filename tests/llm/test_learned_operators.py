@@ -42,6 +42,21 @@ def test_toxic_texts_are_found_with_evidence(spark):
     assert toxicity.score_toxicity(odd, examples).where("score between 0 and 1").count() == 3
 
 
+def test_rare_words_do_not_make_clean_texts_toxic(spark):
+    rng = random.Random(4)
+    rows = [
+        (k, " ".join(f"{rng.randrange(30_000):05x}" for _ in range(40)) + (" grumblefoo" if k % 5 == 0 else ""), int(k % 5 == 0))
+        for k in range(18_000)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = docs.where("doc_id >= 16000")
+    for most in ({}, {"most_examples": 8000}):
+        examples = toxicity.fit_examples(docs, docs.where("doc_id < 16000").select("doc_id", "toxic"), **most)
+        scored = toxicity.score_toxicity(new, examples).where("score >= 0.5").select("row.toxic").collect()
+        assert sum(not r.toxic for r in scored) < 160  # of 1,600 clean texts
+        assert sum(r.toxic for r in scored) > 360  # of 400 toxic texts
+
+
 def test_nearest_examples_equal_a_full_search():
     import numpy as np
 
