@@ -21,7 +21,8 @@ PATTERNS = {
     "assign": r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "key": r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+    # A key may follow "=", as in NAME=value.
+    "key": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
     "endpoint": r"""\b[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+""",
 }
 # The value of an assignment has at least so many characters.

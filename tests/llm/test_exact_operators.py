@@ -160,6 +160,12 @@ def test_secrets_by_themselves_and_linked(spark):
     assert all(masked[i] == rows[i] for i in range(n))
 
 
+def test_keys_after_an_equals_sign_are_linked(spark):
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY}\nSTORE=s3://store\n"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert credentials.redact_secrets(docs).first().text == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\nSTORE=[secret]\n"
+
+
 def test_edited_texts_stay_near_and_other_texts_far(spark, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     rows = {r.doc_id: r for r in fingerprint.edited_likeness(docs).collect()}
