@@ -2,7 +2,8 @@
 
 A page's tags are read into a small tree of block elements. Elements that
 never hold the article (menus, footers, forms, adverts, reader comments and
-the like) are left out. Each paragraph then gives its parent and, at half
+the like) are left out; a class name alone never leaves out an element with
+the article or most of the prose. Each paragraph then gives its parent and, at half
 weight, its grandparent points for its length and its commas; an element's
 points are discounted by the share of its text inside links. The best element
 is kept together with those of its siblings that score well or read like
@@ -32,11 +33,15 @@ LEFT_OUT = frozenset("aside button dialog fieldset footer form header menu nav s
 # Elements whose content is not markup: everything up to the end tag is skipped.
 RAW = frozenset("iframe noembed noframes noscript script style svg template textarea title math object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in class, id or role that mark an element as no part of the article.
+# Whole names in class, id or role that mark an element as no part of the article.
+_MARK = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal"
+    r"|nav[a-z]*|newsletter|notice|pager|pagination|popup|promo[a-z]*|related|replies|respond|share|sharing|sidebar"
+    r"|sidenav|skip|social|sponsor[a-z]*|subscribe|toolbar|widget)"
+)
 UNLIKELY = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|consent|cookies?|disqus|footer|gdpr|header"
-    r"|masthead|menu|modal|nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|share"
-    r"|sharing|sidebar|sidenav|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
+    rf"(?:(?:{_MARK}|global|site|top)[_-])*{_MARK}"
+    r"(?:[_-](?:area|bar|body|box|buttons?|container|form|inner|items?|links?|lists?|posts?|section|wrap|wrapper|[0-9]+))*"
 )
 # A start or end tag, comment or declaration; quoted attribute values may hold ">".
 TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$))""", re.S)
@@ -45,22 +50,24 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    """A block element with the text blocks and elements inside it."""
+    """A block element with the text blocks (and their characters inside links) and elements inside it."""
 
-    __slots__ = ("children", "left_out", "linked", "name", "parent", "points", "size")
+    __slots__ = ("children", "holds_article", "left_out", "linked", "name", "parent", "points", "prose", "size", "unlikely")
 
-    def __init__(self, name: str, parent: Element | None, left_out: bool):
-        self.name, self.parent, self.left_out = name, parent, left_out
-        self.children: list[Element | str] = []
+    def __init__(self, name: str, parent: Element | None, left_out: bool, unlikely: bool):
+        self.name, self.parent, self.left_out, self.unlikely = name, parent, left_out, unlikely
+        self.children: list[Element | tuple[str, int]] = []
         self.points = 0.0
         self.size = self.linked = 0  # characters, and those inside links
+        self.prose = 0  # characters in paragraphs
+        self.holds_article = name in ("article", "main") and not unlikely
 
     def blocks(self) -> Iterator[str]:
         waiting = [iter(self.children)]
         while waiting:
             for child in waiting[-1]:
-                if isinstance(child, str):
-                    yield child
+                if isinstance(child, tuple):
+                    yield child[0]
                 elif not child.left_out:
                     waiting.append(iter(child.children))
                     break
@@ -71,21 +78,67 @@ class Element:
         return self.points * (1 - self.linked / max(self.size, 1))
 
 
-def _is_unlikely(name: str, attributes: str) -> bool:
-    if name in LEFT_OUT:
-        return True
+def _marks(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is certainly no part of the article, and whether its names say so."""
+    unlikely = False
     for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true"):
-            return True
-        if name not in ("html", "body", "article", "main") and key in ("class", "id", "role") and UNLIKELY.search(value):
-            return True
-    return False
+            return True, unlikely
+        if key in ("class", "id", "role") and any(map(UNLIKELY.fullmatch, value.split())):
+            unlikely = True
+    return name in LEFT_OUT, unlikely
+
+
+def _leave_out(elements: list[Element]) -> list[Element]:
+    """Leave out the elements whose names are unlikely for an article; returns the others.
+
+    An element stays if it holds an article or main element, or most of the
+    page's prose. Prose outside the article of a page that has such an element
+    doesn't count: beside a short article an advert may be the longer text.
+    """
+    for element in reversed(elements[1:]):
+        element.parent.prose += element.prose
+        element.parent.holds_article |= element.holds_article
+    root = elements[0]
+    kept, inside = [root], {root} if not root.holds_article else set()
+    for element in elements[1:]:
+        if element.parent in inside or element.name in ("article", "main"):
+            inside.add(element)
+        element.left_out = element.parent.left_out or (
+            element.unlikely
+            and element.name not in ("html", "body", "article", "main")
+            and not element.holds_article
+            and not (element in inside and 2 * element.prose > root.prose)
+        )
+        if not element.left_out:
+            kept.append(element)
+    return kept
+
+
+def _give_points(elements: list[Element]) -> None:
+    for node in elements:
+        for child in node.children:
+            if isinstance(child, Element):
+                continue
+            block, linked = child
+            node.size += len(block)
+            node.linked += linked
+            if node.name != "li" or len(block) > 80:
+                points = 1 + block.count(",") + min(len(block) / 100, 3)
+                holder = node if node.name in ("article", "body", "div", "html", "main", "section", "td") else node.parent
+                if holder is not None:
+                    holder.points += points
+                    if holder.parent is not None:
+                        holder.parent.points += points / 2
+    for element in reversed(elements[1:]):  # an element also counts what lies in those inside it
+        element.parent.size += element.size
+        element.parent.linked += element.linked
 
 
 def read_tree(page: str) -> tuple[Element, list[Element]]:
     """The tree of a page's block elements, and all elements that count, in page order."""
-    root = node = Element("html", None, False)
+    root = node = Element("html", None, False, False)
     elements = [root]
     text: list[str] = []
     links = linked = 0
@@ -96,16 +149,9 @@ def read_tree(page: str) -> tuple[Element, list[Element]]:
         block = SPACE.sub(" ", html.unescape("".join(text))).strip() if text else ""
         text.clear()
         if block:
-            node.children.append(block)
-            node.size += len(block)
-            node.linked += min(linked, len(block))
-            if node.name != "li" or len(block) > 80:
-                points = 1 + block.count(",") + min(len(block) / 100, 3)
-                holder = node if node.name in ("article", "body", "div", "html", "main", "section", "td") else node.parent
-                if holder is not None:
-                    holder.points += points
-                    if holder.parent is not None:
-                        holder.parent.points += points / 2
+            node.children.append((block, min(linked, len(block))))
+            if node.name == "p" or len(block) > 80:
+                node.prose += len(block) - min(linked, len(block))
         linked = 0
 
     at, end = 0, len(page)
@@ -140,11 +186,11 @@ def read_tree(page: str) -> tuple[Element, list[Element]]:
                 # A new block ends an open paragraph, and an item the one before it.
                 if node.name == "p" or (node.name == name and name in ("li", "dd", "dt", "option", "td", "th", "tr")):
                     node = node.parent or node
-                node_left_out = node.left_out or _is_unlikely(name, tag[3])
-                inner = Element(name, node, node_left_out)
+                left_out, unlikely = _marks(name, tag[3])
+                inner = Element(name, node, node.left_out or left_out, unlikely)
                 node.children.append(inner)
                 node = inner
-                if not node_left_out:
+                if not inner.left_out:
                     elements.append(inner)
         elif name == "br":
             text.append(" ")
@@ -153,13 +199,12 @@ def read_tree(page: str) -> tuple[Element, list[Element]]:
         elif closing:
             if skipped and skipped[-1] == name:
                 skipped.pop()
-        elif name not in VOID and (skipped and name == skipped[-1] or tag[3] and _is_unlikely(name, tag[3])):
+        elif name not in VOID and (skipped and name == skipped[-1] or tag[3] and any(_marks(name, tag[3]))):
             skipped.append(name)
     flush()
-    for element in reversed(elements[1:]):  # an element also counts what lies in those inside it
-        element.parent.size += element.size
-        element.parent.linked += element.linked
-    return root, elements
+    kept = _leave_out(elements)
+    _give_points(kept)
+    return root, kept
 
 
 def main_text(page: str | None) -> str:
@@ -177,9 +222,9 @@ def main_text(page: str | None) -> str:
     least = max(10.0, best.score() / 5)
     found: list[str] = []
     for child in best.parent.children:
-        if isinstance(child, str):
-            if len(child) > 80:
-                found.append(child)
+        if isinstance(child, tuple):
+            if len(child[0]) > 80:
+                found.append(child[0])
         elif child is best or (
             not child.left_out
             and (

@@ -90,6 +90,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     ]
 
 
+def test_class_names_leave_out_no_article():
+    text = "<h2 class=section-header>Head</h2><p class=byline>By A</p><p>One, two, three, and more words.</p>"
+    for page in (
+        f"<div class='content has-sidebar'>{text}</div>",
+        f"<div class='no-sidebar'>{text}</div>",
+        f"<div class='sidebar'>{text}</div><div class='comments-area'><p>Nice</p></div>",
+        f"<div class='widget'><article>{text}</article></div><div class=share><p>{'Share, this. ' * 20}</p></div>",
+    ):
+        assert main_text.main_text(page) == "Head\nBy A\nOne, two, three, and more words."
+
+
 def test_urls_follow_the_longest_rule_then_reputation(spark):
     outcomes = [("bad.example.net", 0)] * 60 + [("good.example.net", 1)] * 60 + [("fine.example.com", 1)] * 60 + [(None, 1)]
     urls = [
