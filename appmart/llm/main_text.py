@@ -6,14 +6,15 @@ the like) are left out; a class name alone never leaves out an element with
 the article or most of the prose. Each paragraph then gives its parent and, at half
 weight, its grandparent points for its length and its commas; an element's
 points are discounted by the share of its text inside links. The best element
-is kept together with those of its siblings that score well or read like
-prose, and their blocks are joined in page order.
+is kept together with all that stands beside it and isn't mostly links, and
+their blocks are joined in page order.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,6 +49,9 @@ TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 SPACE = re.compile(r"\s+")
 
+# Share of an element's text inside links from which it's a list of links.
+MOST_LINKED = 0.25
+
 
 class Element:
     """A block element with the text blocks (and their characters inside links) and elements inside it."""
@@ -207,6 +211,13 @@ def read_tree(page: str) -> tuple[Element, list[Element]]:
     return root, kept
 
 
+def _belongs(child: Element | tuple[str, int]) -> bool:
+    """Whether what stands beside the article is text rather than links."""
+    if isinstance(child, tuple):
+        return child[1] < MOST_LINKED * len(child[0])
+    return not child.left_out and (child.name in ("h1", "h2", "h3") or child.linked < MOST_LINKED * child.size)
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the article, one on each line; empty if the page has no text."""
     if not page:
@@ -217,23 +228,27 @@ def main_text(page: str | None) -> str:
         return ""
     article = [e for e in holders if e.name in ("article", "main")]
     best = max(article or holders, key=Element.score)
-    if best.parent is None or best.name in ("article", "main"):
-        return "\n".join(best.blocks())
-    least = max(10.0, best.score() / 5)
-    found: list[str] = []
-    for child in best.parent.children:
-        if isinstance(child, tuple):
-            if len(child[0]) > 80:
-                found.append(child[0])
-        elif child is best or (
-            not child.left_out
-            and (
-                child.score() >= least
-                or child.name in ("h1", "h2", "h3")
-                or (child.name in ("p", "blockquote", "pre") and child.linked < 0.25 * child.size)
-            )
-        ):
-            found.extend(child.blocks())
+    # What stands beside the best element belongs to the article too, on each level up to the outermost article or main.
+    top = node = best
+    while node.parent is not None:
+        node = node.parent
+        if node.name in ("article", "main"):
+            top = node
+    found, node = deque(best.blocks()), best
+    while node.parent is not None:
+        before: list[str] = []
+        after: list[str] = []
+        side = before
+        for child in node.parent.children:
+            if child is node:
+                side = after
+            elif _belongs(child):
+                side.extend([child[0]] if isinstance(child, tuple) else child.blocks())
+        found.extendleft(reversed(before))
+        found.extend(after)
+        if node is top:
+            break
+        node = node.parent
     return "\n".join(found)
 
 

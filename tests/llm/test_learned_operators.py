@@ -101,6 +101,18 @@ def test_class_names_leave_out_no_article():
         assert main_text.main_text(page) == "Head\nBy A\nOne, two, three, and more words."
 
 
+def test_main_text_keeps_all_parts_beside_the_best():
+    long = "<p>" + "Long, text, here. " * 9 + "</p>"
+    want = ("Long, text, here. " * 9).strip()
+    links = "<ul><li><a href=/a>Other page</a><li><a href=/b>One more</a></ul>"
+    assert main_text.main_text(f"<main><h1>Head</h1><p>Intro</p><article>{long}</article>{links}<article><p>Part two</p></article></main>") == (
+        f"Head\nIntro\n{want}\nPart two"
+    )
+    assert main_text.main_text(
+        f"<div><section>{long}</section>{links}<table><tr><td>Cell</table><ul><li>Item</ul><section><p>The end</p></section></div>"
+    ) == f"{want}\nCell\nItem\nThe end"
+
+
 def test_urls_follow_the_longest_rule_then_reputation(spark):
     outcomes = [("bad.example.net", 0)] * 60 + [("good.example.net", 1)] * 60 + [("fine.example.com", 1)] * 60 + [(None, 1)]
     urls = [
