@@ -389,9 +389,11 @@ def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFra
     name and line) are stored as one folder of an append-only log, and the
     folder joins the table's list after the load; rows are never deleted. The
     table is read by merging the log: per review id, the winner of the latest
-    load. Pending loads are computed in one job. When the log holds more than
-    ``COMPACT_AFTER_PARTS`` folders, the merged table is written as one new
-    version, so reads stay one pass over about one copy of the data.
+    load. Files are applied whenever they arrive, also ones of an earlier load
+    or of one applied before. Pending loads are computed in one job. When the
+    log holds more than ``COMPACT_AFTER_PARTS`` folders, the merged table is
+    written as one new version, so reads stay one pass over about one copy of
+    the data.
     """
     return _latest_versions(spark, data_dir, _review_landing(spark, data_dir).table())
 
@@ -403,27 +405,34 @@ def _latest_versions(spark: SparkSession, data_dir: str, landing: DataFrame,
                      compact_after: int = COMPACT_AFTER_PARTS) -> DataFrame:
     """The latest-version table over ``landing``, the landing review table after all loads."""
     table_dir = workspace(spark, data_dir, WAREHOUSE, "latest_review_versions")
-    progress_file = f"{table_dir}/_APPLIED"
-    applied = store.read_text_file(spark, progress_file)
-    loads = [load for load in _loads(landing) if applied is None or load.isoformat() > applied]
+    files_dir = f"{table_dir}/_files"
+    file_columns = ["_source_file", "_loaded_at"]
+    new_files = landing.select(*file_columns).distinct()
+    applied = store.read_current(spark, files_dir)
+    if applied is not None:
+        new_files = new_files.join(applied, file_columns, "left_anti")
+    new_files = new_files.cache()
+    loads = _loads(new_files)
     if loads:
-        valid = stg.valid_reviews(stg.typed_landing_reviews(landing)).where(
-            F.col("_loaded_at") > ntz_literal(applied) if applied else F.lit(True)
-        )
+        valid = stg.valid_reviews(stg.typed_landing_reviews(landing.join(new_files, file_columns, "left_semi")))
         winners = keep_first(
             valid, ["review_id", "_loaded_at"], [F.desc("_source_file"), F.desc("_line_no")]
         ).select(*stg.STG_REVIEW_COLUMNS)
-        batch_dir = store.new_part_path(table_dir, f"loads-{_load_label(loads[0])}-{_load_label(loads[-1])}")
+        label = f"loads-{_load_label(loads[0])}-{_load_label(loads[-1])}"
+        batch_dir = store.new_part_path(table_dir, label)
         _write_by_load(winners, batch_dir)
         for load in loads:
             part = f"{batch_dir}/_load={_load_label(load)}"
             if store.exists(spark, part):
                 store.adopt_part(spark, table_dir, part)
-            store.write_text_file(spark, progress_file, load.isoformat())
+        # A run stopped before this applies its files again, which changes no row of the merged table.
+        store.append_part(new_files, files_dir, label)
+    new_files.unpersist()
     log = store.read_current(spark, table_dir)
     if log is None:
         return spark.createDataFrame([], stg.stg_reviews(landing).schema)
-    merged = inc.latest_version_per_key(log, "review_id", ["_loaded_at"]).select(*stg.STG_REVIEW_COLUMNS)
+    # Files of one load may have been applied in different runs: the largest name wins, as within a run.
+    merged = inc.latest_version_per_key(log, "review_id", ["_loaded_at", "_source_file"]).select(*stg.STG_REVIEW_COLUMNS)
     if len(store.current_parts(spark, table_dir)) > compact_after:
         return store.write_version(merged, table_dir, "compacted")
     return merged

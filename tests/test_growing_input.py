@@ -41,6 +41,31 @@ def test_new_deliveries_are_added_and_a_new_catalogue_is_taken(spark, small, tmp
     assert warehouse._dimensions(spark, folder)["dim_apps"].agg(F.max("updated_at")).first()[0] > oldest
 
 
+def test_late_files_enter_the_latest_versions(spark, small, tmp_path):
+    folder, fresh = str(tmp_path / "data"), str(tmp_path / "fresh")
+    _write(spark, small, folder, files=1000, batches=1, runs=1)
+    before = warehouse.upsert_latest_review_versions(spark, folder).count()
+
+    # Older batches arrive, and a made-up second file of the last load, which replaces that load's reviews.
+    _write(spark, small, folder, files=1000, batches=1000, runs=1)
+    records = spark.read.parquet(f"{small}/review_records.parquet")
+    last = records.agg(F.max("file_time")).first()[0]
+    records.where(F.col("file_time") == F.lit(str(last)).cast("timestamp_ntz")).withColumn(
+        "source_file", F.lit("zz_second.json")
+    ).write.mode("append").parquet(f"{folder}/review_records.parquet")
+    latest = warehouse.upsert_latest_review_versions(spark, folder)
+    assert latest.count() > before
+    assert latest.where("_source_file = 'zz_second.json'").count() > 0
+    staged = warehouse.stg_reviews(spark, folder)
+    assert {r[0] for r in latest.select("review_id").collect()} == {r[0] for r in staged.select("review_id").collect()}
+
+    for name in ("review_records", "review_lines"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{fresh}/{name}.parquet")
+    at_once = warehouse.upsert_latest_review_versions(spark, fresh)
+    assert sorted(map(str, latest.collect())) == sorted(map(str, at_once.collect()))
+    assert warehouse.upsert_latest_review_versions(spark, folder).count() == latest.count()
+
+
 def test_a_part_with_a_new_column_gives_it_to_the_whole_table(spark, tmp_path):
     place = str(tmp_path / "table")
     store.write_version(spark.sql("select 1 as id"), place, "first")
