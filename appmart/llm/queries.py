@@ -18,6 +18,8 @@ from appmart.llm import (
     decontaminate,
     fingerprint,
     language,
+    lexical_search,
+    licenses,
     main_text,
     ngram_join,
     toxicity,
@@ -121,3 +123,26 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.encode_texts(_table(spark, sf_dir, "documents"), vocabulary_path()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark text."""
+    return lexical_search.search_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document names, with the places of plain notices."""
+    found = licenses.summarise_licenses(licenses.scan_licenses(_table(spark, sf_dir, "documents")))
+    plain = F.filter("notices", lambda n: n["phrase"].isin(*licenses.PLAIN_NOTICES))
+    places = F.transform(plain, lambda n: n["word"])
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        F.size(plain).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform(plain, lambda n: n["license"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "expressions",
+    )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from appmart.session import checkpoint_dir
@@ -28,3 +29,17 @@ def within_reach(table: DataFrame) -> DataFrame:
     larger one Spark shuffles both sides.
     """
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+# Characters of text that the driver and every task hold at once of a table that all of them need.
+LOCAL_CHARS = 4_000_000
+
+
+def local_blocks(rows: DataFrame, text_column: str) -> Iterator[list[Row]]:
+    """All rows of a table in blocks of about ``LOCAL_CHARS`` characters of text, one at a time on the driver."""
+    chars = rows.agg(F.sum(F.length(text_column))).first()[0] or 0
+    n = 1 + chars // LOCAL_CHARS
+    for k in range(n):
+        block = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(n)) == k).collect()
+        if block:
+            yield block

@@ -121,3 +121,36 @@ def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         out *= np.uint64(_FACTOR)
         out += hashes[k : k + n]
     return mix(out)
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All positions of several stretches, given where each starts and how many it has."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def joined_words(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words with one space after each, and where each word starts in them."""
+    size = end - begin + 1
+    at = np.cumsum(size)
+    out = data[np.minimum(ranges(begin, size), max(len(data) - 1, 0))]
+    out[at - 1] = 32
+    return out, at - size
+
+
+class Lookup:
+    """Finds the hashes that belong to a fixed set."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = np.unique(values)
+        # A first test by some bits of the hash spares most values the search.
+        self._maybe = np.zeros(1 << 20, bool)
+        self._maybe[(self.values >> np.uint64(44)).astype(np.int64)] = True
+
+    def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the hashes that are in the set, and their numbers in its order."""
+        at = np.flatnonzero(self._maybe[(hashes >> np.uint64(44)).astype(np.int64)])
+        if not len(at):
+            return at, at
+        number = np.minimum(np.searchsorted(self.values, hashes[at]), len(self.values) - 1)
+        known = self.values[number] == hashes[at]
+        return at[known], number[known]
