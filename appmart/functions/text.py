@@ -6,10 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+OUTER_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing Unicode space separators (including no-break space; tabs stay)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\p{Zs}+|\p{Zs}+$", "")
+    return F.regexp_replace(c, OUTER_SPACES, "")
 
 
 def short_label(title: Column | str, length: int) -> Column:

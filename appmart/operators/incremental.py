@@ -11,11 +11,14 @@ from appmart.operators.dedup import keep_first
 
 
 def sync_schema(target: DataFrame, schema: StructType) -> DataFrame:
-    """``target`` in the column set and types of ``schema``: new columns NULL, removed ones dropped."""
+    """``target`` in the column set and types of ``schema``: new columns NULL, removed ones dropped.
+
+    A value that its column's new type can't hold becomes NULL.
+    """
     present = set(target.columns)
     return target.select(
         *[
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ]
     )

@@ -10,6 +10,7 @@ under a new job. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from appmart.operators.ingest import METADATA_FIELDS, app_metadata
 from appmart.sources import store
 from appmart.sources.review_lines import malformed_lines, parse_review_lines
 
+log = logging.getLogger(__name__)
+
 REVIEW_TEXT_FIELDS = ["app_id", "reviewId", "userName", "score", "content", "thumbsUpCount", "at"]
 LANDING_REVIEW_SCHEMA = (
     "app_id STRING, reviewId STRING, userName STRING, score STRING, content STRING, thumbsUpCount STRING, "
@@ -120,7 +123,7 @@ class ReviewLanding:
         new_files.unpersist()
 
     def land_batch_file(self, path: str, loaded_at) -> None:
-        """Land one batch file by name, unless a file of that name was landed before.
+        """Land one batch file by name, unless it is missing or a file of that name was landed before.
 
         ``.jsonl`` files go through the batch line parser; other files are read
         as CSV and their header names resolved with the same aliases.
@@ -130,6 +133,10 @@ class ReviewLanding:
         name = path.rstrip("/").rsplit("/", 1)[-1]
         landed = self.landed_files().where(F.col("_source_file") == name)
         if not landed.isEmpty():
+            log.warning("Skipped %s: a file of that name is landed already", path)
+            return
+        if not store.exists(self.spark, path):
+            log.warning("Skipped %s: there is no such file", path)
             return
         if name.endswith(".jsonl"):
             self.land_review_batches(read_batch_lines(self.spark, path, loaded_at))

@@ -63,7 +63,7 @@ def dim_apps(stg_apps: DataFrame, developers: DataFrame, categories: DataFrame)
     )
 
 
-def fact_rows(staged: DataFrame, apps: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_rows(staged: DataFrame, apps: DataFrame, calendar: DataFrame, columns: list[str] = FACT_COLUMNS) -> DataFrame:
     """Staged reviews of known apps whose day is in the calendar, with dimension keys.
 
     The calendar is a bounded table of days and is broadcast; the app join is
@@ -73,4 +73,4 @@ def fact_rows(staged: DataFrame, apps: DataFrame, calendar: DataFrame) -> DataFr
     keyed = staged.withColumn("date_key", date_key("reviewed_at"))
     with_app = keyed.join(apps.select("app_id", "app_key", "developer_key"), "app_id", "inner")
     in_calendar = with_app.join(F.broadcast(calendar.select("date_key")), "date_key", "left_semi")
-    return in_calendar.select(*FACT_COLUMNS)
+    return in_calendar.select(*columns)

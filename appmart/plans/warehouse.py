@@ -158,9 +158,13 @@ def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every catalogue run to the developer history in time order, storing it after each run."""
     (app_records,) = inputs(spark, data_dir, "app_records")
+    return apply_developer_runs(spark, app_records, workspace(spark, data_dir, WAREHOUSE, "developer_history"))
+
+
+def apply_developer_runs(spark: SparkSession, app_records: DataFrame, table_dir: str) -> DataFrame:
+    """Apply the catalogue runs in ``app_records`` that the history in ``table_dir`` hasn't seen, one at a time."""
     names = history_ops.developer_names_by_run(app_records).cache()
     runs = [r[0] for r in app_records.select("scraped_at").distinct().orderBy("scraped_at").collect()]
-    table_dir = workspace(spark, data_dir, WAREHOUSE, "developer_history")
     progress_file = f"{table_dir}/_APPLIED"
     applied = store.read_text_file(spark, progress_file)
     history = store.read_current(spark, table_dir)
@@ -277,13 +281,17 @@ def fact_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     after the last load recorded. If a delta would replace stored review ids,
     the loads are applied one at a time with the upsert instead.
     """
-    return _fact_incremental(spark, data_dir, _review_landing(spark, data_dir).table())
+    landing = _review_landing(spark, data_dir)
+    return _fact_incremental(spark, data_dir, landing.table(), files=landing.landed_files())
 
 
 def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame,
-                      compact_after: int = 32) -> DataFrame:
+                      compact_after: int = 32, files: DataFrame | None = None) -> DataFrame:
     """The incremental fact over ``landing``, the landing review table after all loads.
 
+    ``files`` is the list of landed files, which otherwise is taken from the
+    rows of ``landing``.
+
     After a run that leaves more than ``compact_after`` folders in the table,
     the fact is rewritten as one folder, so reads do not list ever more parts.
     """
@@ -292,10 +300,11 @@ def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame,
     progress_file = f"{table_dir}/_APPLIED"
     applied = store.read_text_file(spark, progress_file)
     fact = store.read_current(spark, table_dir)
-    loads = [load for load in _loads(landing) if applied is None or load.isoformat() > applied]
+    loads = [load for load in _loads(landing if files is None else files)
+             if applied is None or load.isoformat() > applied]
     if not loads and fact is not None:
         return fact
-    staged = _staged_reviews(spark, data_dir, landing)
+    staged = _staged_reviews(spark, data_dir, landing, files)
     mark = None if fact is None else fact.agg(F.max("_loaded_at")).first()[0]
     if loads:
         pending = inc.high_water_delta(staged, mark).where(
@@ -329,20 +338,24 @@ def _fact_incremental(spark: SparkSession, data_dir: str, landing: DataFrame,
 STAGED_FILES_SCHEMA = "_source_file STRING, _loaded_at TIMESTAMP_NTZ"
 
 
-def _staged_reviews(spark: SparkSession, data_dir: str, landing: DataFrame) -> DataFrame:
+# Review ids that a join may send to every executor: some 50 MB.
+BROADCAST_IDS = 1_000_000
+
+
+def _staged_reviews(spark: SparkSession, data_dir: str, landing: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Staged reviews of ``landing``, maintained file by file instead of recomputed over all history.
 
     The stored staging table lists the landed files it has seen. When files
     were only added, and all of them were loaded after every staged file, the
     new files' valid rows are reduced to their first copy per review id, ids
-    staged before are dropped with an anti-join, and the rest is appended: no
-    shuffle touches the staged history. If a staged file left the landing
+    staged before are dropped, and the rest is appended. The few new ids are
+    sent to the staged history to find those, so it isn't shuffled. If a staged file left the landing
     table, or a new file is older than staged ones, staging is recomputed in
     full. Either way the result equals staging over everything landed.
     """
     table_dir = workspace(spark, data_dir, WAREHOUSE, "staged_reviews")
     files_dir = f"{table_dir}/_files"
-    landed_files = landing.select("_source_file", "_loaded_at").distinct().cache()
+    landed_files = (landing if files is None else files).select("_source_file", "_loaded_at").distinct().cache()
     staged = store.read_current(spark, table_dir)
     staged_files = store.read_current(spark, files_dir)
     if staged is not None and staged_files is not None:
@@ -355,10 +368,14 @@ def _staged_reviews(spark: SparkSession, data_dir: str, landing: DataFrame) -> D
                 rows = landing.join(new_files.select("_source_file", "_loaded_at"), ["_source_file", "_loaded_at"],
                                     "left_semi")
                 label = f"files-{_load_label(oldest_new)}"
-                first_copies = stg.stg_reviews(rows)
-                fresh = first_copies.join(staged.select("review_id"), "review_id", "left_anti")
-                staged = store.append_part(fresh, table_dir, label)
+                first_copies = stg.stg_reviews(rows).cache()
+                ids = first_copies.select("review_id")
+                if ids.count() <= BROADCAST_IDS:
+                    ids = F.broadcast(ids)
+                known = staged.select("review_id").join(ids, "review_id", "left_semi")
+                staged = store.append_part(first_copies.join(known, "review_id", "left_anti"), table_dir, label)
                 store.append_part(new_files, files_dir, label)
+                first_copies.unpersist()
             new_files.unpersist()
             landed_files.unpersist()
             return staged
@@ -395,19 +412,20 @@ def upsert_latest_review_versions(spark: SparkSession, data_dir: str) -> DataFra
     written as one new version, so reads stay one pass over about one copy of
     the data.
     """
-    return _latest_versions(spark, data_dir, _review_landing(spark, data_dir).table())
+    landing = _review_landing(spark, data_dir)
+    return _latest_versions(spark, data_dir, landing.table(), files=landing.landed_files())
 
 
 COMPACT_AFTER_PARTS = 32
 
 
 def _latest_versions(spark: SparkSession, data_dir: str, landing: DataFrame,
-                     compact_after: int = COMPACT_AFTER_PARTS) -> DataFrame:
-    """The latest-version table over ``landing``, the landing review table after all loads."""
+                     compact_after: int = COMPACT_AFTER_PARTS, files: DataFrame | None = None) -> DataFrame:
+    """The latest-version table over ``landing``, the landing review table after all loads, and the list of its files."""
     table_dir = workspace(spark, data_dir, WAREHOUSE, "latest_review_versions")
     files_dir = f"{table_dir}/_files"
     file_columns = ["_source_file", "_loaded_at"]
-    new_files = landing.select(*file_columns).distinct()
+    new_files = (landing if files is None else files).select(*file_columns).distinct()
     applied = store.read_current(spark, files_dir)
     if applied is not None:
         new_files = new_files.join(applied, file_columns, "left_anti")
@@ -441,8 +459,9 @@ def _latest_versions(spark: SparkSession, data_dir: str, landing: DataFrame,
 # Data quality --------------------------------------------------------------------
 
 def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    landing = _review_landing(spark, data_dir).table()
-    fact = _fact_incremental(spark, data_dir, landing)
+    landed = _review_landing(spark, data_dir)
+    landing, files = landed.table(), landed.landed_files()
+    fact = _fact_incremental(spark, data_dir, landing, files=files)
     tables = {
         "raw_apps_catalog": landing_catalog(spark, data_dir),
         "raw_apps_reviews": landing,
@@ -451,7 +470,7 @@ def _quality_inputs(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataF
            for name in ("dim_apps", "dim_developers", "dim_categories")},
         "dim_date": star.dim_date(spark),
     }
-    return tables, _staged_reviews(spark, data_dir, landing)
+    return tables, _staged_reviews(spark, data_dir, landing, files)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
