@@ -19,3 +19,8 @@ def short_label(title: Column | str, length: int) -> Column:
     """Display label: the title before its first colon, cut to ``length`` code points, untrimmed."""
     title = F.col(title) if isinstance(title, str) else title
     return F.substring(F.substring_index(title, ":", 1), 1, length)
+
+
+def distinct_words(text: Column | str) -> Column:
+    """The different words of a text, sorted: runs of letters and combining marks of any script, in lower case."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))))

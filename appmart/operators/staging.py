@@ -41,8 +41,8 @@ def validity_failure(review_id, app_id, rating, reviewed_at, earliest: str = EAR
     )
 
 
-def typed_landing_reviews(landing: DataFrame) -> DataFrame:
-    """Landing review rows typed as staged reviews, keeping the landing order columns."""
+def typed_landing_reviews(landing: DataFrame, *more: str) -> DataFrame:
+    """Landing review rows typed as staged reviews, keeping the landing order columns and those named in ``more``."""
     return landing.select(
         F.col("reviewId").alias("review_id"),
         "app_id",
@@ -54,6 +54,7 @@ def typed_landing_reviews(landing: DataFrame) -> DataFrame:
         "_loaded_at",
         "_source_file",
         "_line_no",
+        *more,
     )
 
 
@@ -75,10 +76,10 @@ def stg_reviews(landing: DataFrame) -> DataFrame:
     return first.select(*STG_REVIEW_COLUMNS)
 
 
-def stg_apps(landing_catalog: DataFrame) -> DataFrame:
-    """One typed catalogue row per trimmed app id, from its latest load."""
+def _typed_apps(landing_catalog: DataFrame) -> DataFrame:
+    """Catalogue rows typed as staged apps, keeping the landing order columns."""
     price = F.coalesce(number_or_null("price"), F.lit(0.0))
-    typed = landing_catalog.where(F.col("appId").isNotNull()).select(
+    return landing_catalog.where(F.col("appId").isNotNull()).select(
         trim_spaces("appId").alias("app_id"),
         trim_spaces("title").alias("app_name"),
         F.coalesce(trim_spaces("developer"), F.lit("Unknown")).alias("developer_name"),
@@ -92,10 +93,22 @@ def stg_apps(landing_catalog: DataFrame) -> DataFrame:
         "_source_file",
         "_seq",
     )
-    latest = keep_first(typed, ["app_id"], [F.desc("_loaded_at"), "_source_file", "_seq"])
+
+
+def stg_apps(landing_catalog: DataFrame) -> DataFrame:
+    """One typed catalogue row per trimmed app id, from its latest load."""
+    latest = keep_first(_typed_apps(landing_catalog), ["app_id"], [F.desc("_loaded_at"), "_source_file", "_seq"])
     return latest.select(*STG_APP_COLUMNS)
 
 
+def stg_apps_by_run(app_records: DataFrame) -> DataFrame:
+    """Every catalogue run staged by the rules of :func:`stg_apps`: one row per run (``_loaded_at``) and app id."""
+    rows = app_records.withColumns({
+        "_loaded_at": F.col("scraped_at"), "_source_file": F.col("source_file"), "_seq": F.col("record_no"),
+    })
+    return keep_first(_typed_apps(rows), ["_loaded_at", "app_id"], ["_source_file", "_seq"]).select(*STG_APP_COLUMNS)
+
+
 def filter_valid_reviews(review_records: DataFrame) -> DataFrame:
     """Review records that pass the warehouse validity rules, before any deduplication."""
     typed = review_records.select(

@@ -11,6 +11,8 @@ from functools import cache
 from pathlib import Path
 from string import Formatter
 
+# Placeholders for a parsed time, and the text column that each parses.
+TIME_COLUMNS = {"review_time": '"at"', "reply_time": "repliedAt"}
 SQL_DIR = Path(__file__).with_name("sql")
 
 
@@ -34,7 +36,7 @@ def statement(name: str) -> str:
     needed = {}
     for _, field, _, _ in Formatter().parse(text):
         if field and field not in needed:
-            needed[field] = review_time('"at"') if field == "review_time" else statement(field)
+            needed[field] = review_time(TIME_COLUMNS[field]) if field in TIME_COLUMNS else statement(field)
     # Every file is a template: literal braces in the SQL are written doubled.
     return text.format(**needed)
 
