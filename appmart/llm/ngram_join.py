@@ -46,6 +46,9 @@ BLOCK_SHINGLES = 4_000_000
 
 CLASS_RATIO = 1.3
 
+# Sets of at most so many shingles are too small to be dealt into parts.
+SMALL_SET = 30
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of every text; a shorter text is one shingle."""
@@ -70,7 +73,9 @@ def set_digest(shingles: np.ndarray) -> int:
 class PartKeys:
     """Keys of shingle sets such that any two sets that link share one.
 
-    A set makes no key of its smallest parts, which other texts with a common
+    Small sets, and those that may link with one, have single shingles as
+    keys: those with the smallest hashes, one more than a partner may lack.
+    The others deal their shingles into parts. A set makes no key of its smallest parts, which other texts with a common
     passage would often share. Two sets that link agree in more parts than are
     left out, and the parts in which they agree have equal sizes in both, so
     at least one of these makes a key in both.
@@ -110,10 +115,16 @@ class PartKeys:
         n = len(shingles)
         if not n:
             return shingles
+        found = []
+        if self.percent * n <= 100 * SMALL_SET:
+            # The sets are sorted, so the smallest hashes come first.
+            found.append(shingles[: n - -(-self.percent * n // 100) + 1])
+        if n <= SMALL_SET:
+            return found[0]
         k = 0
         while self._class(k)[1] < n:
             k += 1
-        found = [self._keys(shingles, 2 * k, 2 * self._class(k)[1])]
+        found.append(self._keys(shingles, 2 * k, 2 * self._class(k)[1]))
         for lower in (k - 1, k):
             if lower < 0:
                 continue
@@ -137,17 +148,21 @@ def search_links(sets: list[np.ndarray], percent: int, split: int | None = None)
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     tokens, token = np.unique(np.concatenate(sets) if n else np.zeros(0, np.uint64), return_inverse=True)
     order = np.lexsort((owner, token))
     lists = owner[order]
-    entry = token[order] * n + lists  # sorted: one binary search finds a document in a list
+    token = token.astype(np.int32)
+    entry = token[order] * np.int64(n) + lists  # sorted: one binary search finds a document in a list
     length = np.bincount(token, minlength=len(tokens))
     begin = np.cumsum(length) - length
     first = np.cumsum(sizes) - sizes
     component = np.arange(n)
+    members: dict[int, list[int]] = {}
     found = []
     for i in range(n if split is None else split):
+        if len(members.get(int(component[i]), ())) == n:
+            break
         mine = token[first[i] : first[i] + sizes[i]]
         if not len(mine):
             continue
@@ -159,27 +174,33 @@ def search_links(sets: list[np.ndarray], percent: int, split: int | None = None)
         short, long = by_length[: len(mine) - n_long], by_length[len(mine) - n_long :]
         spans = length[short]
         at = np.repeat(begin[short] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
-        seen = np.bincount(lists[at], minlength=n)
-        need = _required(int(sizes[i]), sizes, percent)
-        possible = (seen >= np.maximum(need - n_long, 1)) & (component != component[i])
-        if split is None:
-            possible[: i + 1] = False
+        if len(at) < n // 8:
+            others, seen = np.unique(lists[at], return_counts=True)
         else:
-            possible[:split] = False
-        rest = np.flatnonzero(possible)
+            seen = np.bincount(lists[at], minlength=n)
+            others = np.flatnonzero(seen)
+            seen = seen[others]
+        need = _required(int(sizes[i]), sizes[others], percent)
+        possible = (seen >= need - n_long) & (component[others] != component[i]) & (others >= (i + 1 if split is None else split))
+        rest, seen, need = others[possible], seen[possible], need[possible]
         while len(rest):
             j = int(rest[0])
-            overlap = int(seen[j])
+            overlap = int(seen[0])
             if n_long:
-                wanted = long * n + j
+                wanted = long.astype(np.int64) * n + j
                 where = np.minimum(np.searchsorted(entry, wanted), len(entry) - 1)
                 overlap += int((entry[where] == wanted).sum())
-            if overlap >= need[j]:
+            if overlap >= need[0]:
                 found.append((i, j))
-                component[component == component[j]] = component[i]
-                rest = rest[component[rest] != component[i]]
+                # The smaller component takes the name of the larger one.
+                one, two = sorted((int(component[i]), int(component[j])), key=lambda c: len(members.get(c, ())))
+                moved = members.pop(one, [one])
+                component[moved] = two
+                members.setdefault(two, [two]).extend(moved)
+                keep = component[rest] != two
             else:
-                rest = rest[1:]
+                keep = np.arange(len(rest)) > 0
+            rest, seen, need = rest[keep], seen[keep], need[keep]
     return found
 
 
@@ -191,15 +212,16 @@ def _profiles(docs: DataFrame, id_column: str, text_column: str, width: int) ->
                 yield pa.record_batch(
                     [
                         part.column(0),
+                        part.column(2),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([set_digest(s) if len(s) else None for s in sets], pa.int64()),
                     ],
-                    ["id", "n_shingles", "digest"],
+                    ["id", "text_hash", "n_shingles", "digest"],
                 )
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column), F.col(text_column)).mapInArrow(
-        profile, f"id {kind}, n_shingles long, digest long"
+    return docs.select(id_column, text_column, F.xxhash64(text_column)).mapInArrow(
+        profile, f"id {kind}, text_hash long, n_shingles long, digest long"
     )
 
 
@@ -313,6 +335,13 @@ def near_duplicate_components(
     there are none with an id, its ``component_id`` is NULL. Other columns are not read, so their names
     don't matter.
     """
+    return _grouped(docs, id_column, text_column, width, percent).select(
+        F.col("id").alias(id_column), "n_shingles", "component_id"
+    )
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
+    """The rows of :func:`near_duplicate_components` with ``id`` and a hash of the text."""
     profiles = stored(_profiles(docs, id_column, text_column, width))
     families = stored(connected_components(_candidate_links(docs, text_column, width, percent)))
     # One row stands for all that have the same set.
@@ -347,7 +376,7 @@ def near_duplicate_components(
     )
     least = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     return grouped.join(least, "component", "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("least", "id").alias("component_id")
+        "id", "text_hash", "n_shingles", F.coalesce("least", "id").alias("component_id")
     )
 
 
@@ -361,8 +390,10 @@ def keep_one_per_group(
     """Keep the document with the smallest id of every group of near duplicates.
 
     Returns the input's columns. Rows with a NULL id stay, and so does every
-    document without words. Of rows that repeat an id all stay or all go.
+    document without words. Rows that repeat an id are judged by their own
+    texts; those that repeat both id and text all stay or all go.
     """
-    groups = near_duplicate_components(docs, id_column, text_column, width, percent)
-    dropped = stored(groups.where(F.col("component_id") < F.col(id_column)).select(id_column).distinct())
-    return docs.join(within_reach(dropped), id_column, "left_anti").select(*docs.columns)
+    groups = _grouped(docs, id_column, text_column, width, percent)
+    dropped = within_reach(stored(groups.where("component_id < id").select("id", "text_hash").distinct()))
+    same = (docs[id_column] == dropped["id"]) & (F.xxhash64(docs[text_column]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")

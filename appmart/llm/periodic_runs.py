@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from appmart.llm.text import SegmentHasher, joined_words, mix, slices, utf8, words
+from appmart.llm.text import SegmentHasher, joined_words, mix, powers, slices, utf8, words
 
 # Words are separated by ASCII white space.
 IN_WORD = np.ones(256, bool)
@@ -48,12 +48,9 @@ class StretchHasher:
     """Hashes any stretches of a sequence of numbers in constant time each."""
 
     def __init__(self, values: np.ndarray):
-        steps = np.full(len(values) + 1, _STEP, np.uint64)
-        steps[0] = 1
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * np.cumprod(steps)[:-1], out=self._sums[1:])
-        steps[1:] = pow(_STEP, -1, 1 << 64)
-        self._back = np.cumprod(steps)
+        np.cumsum(values * powers(_STEP, len(values)), out=self._sums[1:])
+        self._back = powers(pow(_STEP, -1, 1 << 64), len(values) + 1)
 
     def all(self, length: int) -> np.ndarray:
         """The hash of every stretch of ``length``."""

@@ -14,14 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that are treated together; one longer text is treated alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # Byte values with A-Z lower-cased.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _FACTOR = 0x9E3779B97F4A7C15
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -92,23 +91,25 @@ def words(
     return begin, end, first
 
 
+def powers(factor: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a factor, modulo 2**64."""
+    out = np.full(n, factor, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, out=out)
+
+
 class SegmentHasher:
     """Hashes any segments of a byte array in constant time each, after one pass over it."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
-        n = len(data) + 1
-        if len(_powers[0]) < n:
-            size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
-            for at, factor in enumerate((_FACTOR, pow(_FACTOR, -1, 1 << 64))):
-                steps = np.full(size, factor, np.uint64)
-                steps[0] = 1
-                _powers[at] = np.cumprod(steps)
-        values = _BYTE_VALUES[LOWER] if lower else _BYTE_VALUES
-        self._sums = np.zeros(n, np.uint64)
-        np.cumsum(values[data] * _powers[0][: n - 1], out=self._sums[1:])
+        values = (_BYTE_VALUES[LOWER] if lower else _BYTE_VALUES)[data]
+        values *= powers(_FACTOR, len(data))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values, out=self._sums[1:])
+        self._back = powers(pow(_FACTOR, -1, 1 << 64), len(data) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * _powers[1][starts])
+        return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
 
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

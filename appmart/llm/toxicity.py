@@ -104,7 +104,7 @@ class NearestExamples:
         order = np.lexsort((example, term))
         self.example, self.weight = example[order], weight[order]
         cell = term[order] * self.blocks + self.example // BLOCK
-        self.first = np.searchsorted(cell, np.arange(n_terms * self.blocks + 1))
+        self.first = np.searchsorted(cell, np.arange(n_terms * self.blocks + 1)).astype(np.int32)
         self.most = np.zeros(n_terms * self.blocks, np.float32)
         np.maximum.at(self.most, cell, np.nextafter(self.weight.astype(np.float32), np.float32(2)))
         self.most = self.most.reshape(n_terms, self.blocks)
@@ -138,7 +138,7 @@ class NearestExamples:
             found, similarity = self.nearest(term, weight, NEIGHBOURS)
             vote = similarity**2 * self.stands_for[found]
             score = float((vote * self.labels[found]).sum() / vote.sum()) if vote.sum() else self.without_terms
-            if len(self._known) > 100_000:
+            if len(self._known) > 10_000:
                 self._known.clear()
             self._known[key] = min(1.0, max(0.0, score)), self.ids[found[:3]].tolist()
         return self._known[key]
