@@ -138,7 +138,7 @@ class NearestExamples:
             found, similarity = self.nearest(term, weight, NEIGHBOURS)
             vote = similarity**2 * self.stands_for[found]
             score = float((vote * self.labels[found]).sum() / vote.sum()) if vote.sum() else self.without_terms
-            if len(self._known) > 10_000:
+            if len(self._known) > 50_000:
                 self._known.clear()
             self._known[key] = min(1.0, max(0.0, score)), self.ids[found[:3]].tolist()
         return self._known[key]
