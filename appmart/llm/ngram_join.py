@@ -46,9 +46,6 @@ BLOCK_SHINGLES = 4_000_000
 
 CLASS_RATIO = 1.3
 
-# Sets of at most so many shingles are too small to be dealt into parts.
-SMALL_SET = 30
-
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of every text; a shorter text is one shingle."""
@@ -73,12 +70,13 @@ def set_digest(shingles: np.ndarray) -> int:
 class PartKeys:
     """Keys of shingle sets such that any two sets that link share one.
 
-    Small sets, and those that may link with one, have single shingles as
-    keys: those with the smallest hashes, one more than a partner may lack.
-    The others deal their shingles into parts. A set makes no key of its smallest parts, which other texts with a common
-    passage would often share. Two sets that link agree in more parts than are
-    left out, and the parts in which they agree have equal sizes in both, so
-    at least one of these makes a key in both.
+    The shingles are dealt into parts, whose hashes are the keys. A set makes
+    no key of its smallest parts, which other texts with a common passage
+    would often share. Two sets that link agree in more parts than are left
+    out, and the parts in which they agree have equal sizes in both, so at
+    least one of these makes a key in both. An empty part says nothing, so
+    where one would make a key, the shingles of smallest hash do so instead:
+    one more than a partner may lack.
     """
 
     def __init__(self, percent: int):
@@ -108,23 +106,24 @@ class PartKeys:
             + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             + np.uint64(scheme)
         )
-        return keys[np.argsort(-np.bincount(part, minlength=parts), kind="stable")[:kept]]
+        size = np.bincount(part, minlength=parts)
+        order = np.argsort(-size, kind="stable")[:kept]
+        keys = keys[order[size[order] > 0]]
+        if len(keys) < kept:
+            # The set is sorted, so the smallest hashes come first.
+            n = len(shingles)
+            keys = np.append(keys, shingles[: n - -(-self.percent * n // 100) + 1])
+        return keys
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         """Keys to meet sets of the same class, and of the next or last one where a partner may be in it."""
         n = len(shingles)
         if not n:
             return shingles
-        found = []
-        if self.percent * n <= 100 * SMALL_SET:
-            # The sets are sorted, so the smallest hashes come first.
-            found.append(shingles[: n - -(-self.percent * n // 100) + 1])
-        if n <= SMALL_SET:
-            return found[0]
         k = 0
         while self._class(k)[1] < n:
             k += 1
-        found.append(self._keys(shingles, 2 * k, 2 * self._class(k)[1]))
+        found = [self._keys(shingles, 2 * k, 2 * self._class(k)[1])]
         for lower in (k - 1, k):
             if lower < 0:
                 continue
