@@ -1,9 +1,9 @@
 """Main text of web pages by scoring the element tree.
 
 A page's tags are read into a small tree of block elements. Elements that
-never hold the article (menus, footers, forms, adverts, reader comments and
-the like) are left out; a class name alone never leaves out an element with
-the article or most of the prose. Each paragraph then gives its parent and, at half
+never hold the article (menus, footers, adverts, reader comments and the like)
+are left out; a form or a class name alone never leaves out an element with
+the article or most of the prose. Of an article's own header the headings stay. Each paragraph then gives its parent and, at half
 weight, its grandparent points for its length and its commas; an element's
 points are discounted by the share of its text inside links. The best element
 is kept together with all that stands beside it and isn't mostly links, and
@@ -30,7 +30,8 @@ BLOCKS = frozenset(
     "select summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements whose content is no text of the article.
-LEFT_OUT = frozenset("aside button dialog fieldset footer form header menu nav search select".split())
+LEFT_OUT = frozenset("aside button dialog fieldset footer header menu nav search select".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is not markup: everything up to the end tag is skipped.
 RAW = frozenset("iframe noembed noframes noscript script style svg template textarea title math object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -46,7 +47,7 @@ UNLIKELY = re.compile(
 )
 # A start or end tag, comment or declaration; quoted attribute values may hold ">".
 TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$))""", re.S)
-ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 SPACE = re.compile(r"\s+")
 
 # Share of an element's text inside links from which it's a list of links.
@@ -56,7 +57,9 @@ MOST_LINKED = 0.25
 class Element:
     """A block element with the text blocks (and their characters inside links) and elements inside it."""
 
-    __slots__ = ("children", "holds_article", "left_out", "linked", "name", "parent", "points", "prose", "size", "unlikely")
+    __slots__ = (
+        "children", "headings_only", "holds_article", "left_out", "linked", "name", "parent", "points", "prose", "size", "unlikely",
+    )
 
     def __init__(self, name: str, parent: Element | None, left_out: bool, unlikely: bool):
         self.name, self.parent, self.left_out, self.unlikely = name, parent, left_out, unlikely
@@ -64,6 +67,8 @@ class Element:
         self.points = 0.0
         self.size = self.linked = 0  # characters, and those inside links
         self.prose = 0  # characters in paragraphs
+        # In the header of an article only the headings belong to its text.
+        self.headings_only = parent is not None and (parent.headings_only or name == "header")
         self.holds_article = name in ("article", "main") and not unlikely
 
     def blocks(self) -> Iterator[str]:
@@ -91,7 +96,8 @@ def _marks(name: str, attributes: str) -> tuple[bool, bool]:
             return True, unlikely
         if key in ("class", "id", "role") and any(map(UNLIKELY.fullmatch, value.split())):
             unlikely = True
-    return name in LEFT_OUT, unlikely
+    # Some sites wrap the whole page in a form.
+    return name in LEFT_OUT, unlikely or name == "form"
 
 
 def _leave_out(elements: list[Element]) -> list[Element]:
@@ -150,7 +156,8 @@ def read_tree(page: str) -> tuple[Element, list[Element]]:
 
     def flush() -> None:
         nonlocal linked
-        block = SPACE.sub(" ", html.unescape("".join(text))).strip() if text else ""
+        wanted = text and (node.name in HEADINGS or not node.headings_only)
+        block = SPACE.sub(" ", html.unescape("".join(text))).strip() if wanted else ""
         text.clear()
         if block:
             node.children.append((block, min(linked, len(block))))
@@ -158,6 +165,11 @@ def read_tree(page: str) -> tuple[Element, list[Element]]:
                 node.prose += len(block) - min(linked, len(block))
         linked = 0
 
+    def in_article(inner: Element | None) -> bool:
+        while inner is not None and inner.name not in ("article", "main"):
+            inner = inner.parent
+        return inner is not None
+
     at, end = 0, len(page)
     while at < end:
         tag = TAG.search(page, at)
@@ -191,6 +203,8 @@ def read_tree(page: str) -> tuple[Element, list[Element]]:
                 if node.name == "p" or (node.name == name and name in ("li", "dd", "dt", "option", "td", "th", "tr")):
                     node = node.parent or node
                 left_out, unlikely = _marks(name, tag[3])
+                if name == "header" and in_article(node):
+                    left_out = unlikely = False
                 inner = Element(name, node, node.left_out or left_out, unlikely)
                 node.children.append(inner)
                 node = inner
