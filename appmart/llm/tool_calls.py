@@ -10,6 +10,7 @@ call is written as one line of canonical JSON for training.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,12 @@ _TYPES = {
     "integer": lambda v: (isinstance(v, int) and not isinstance(v, bool)) or (isinstance(v, float) and v.is_integer()),
 }
 
+# Schema keywords that are checked, and those that only describe.
+KEYWORDS = frozenset(
+    "type enum minimum maximum minLength items properties required additionalProperties".split()
+    + "$schema title description default examples".split()
+)
+
 
 def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
     """What breaks a JSON schema: types, enumerations, bounds, required and unknown properties, and items."""
@@ -69,6 +76,39 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _finite(text: str) -> float:
+    """A number with a fraction or exponent; one beyond the range of doubles is refused."""
+    number = float(text)
+    return number if math.isfinite(number) else _refuse(text)
+
+
+def write_message(call: dict, schemas: dict[str, dict]) -> tuple[list[str], str]:
+    """Errors in a call's arguments, and the call with its result as canonical JSON.
+
+    Arguments that can't be read, also because they are nested too deeply, are written as the text they are.
+    """
+    message = {"id": call["call_id"], "result": call["content"]}
+    if call["status"] == "orphan":
+        return [], canonical_json(message)
+    message["name"] = call["name"]
+    try:
+        arguments = json.loads(call["arguments"] or "", parse_constant=_refuse, parse_float=_finite)
+        schema = schemas.get(call["name"])
+        errors = ["unknown tool"] if schema is None else schema_errors(arguments, schema)
+        return errors, canonical_json(message | {"arguments": arguments})
+    except RecursionError:
+        error = "$: nested too deeply"
+    except ValueError:
+        error = "$: not JSON"
+    return [error], canonical_json(message | {"arguments": call["arguments"]})
+
+
+def unknown_keywords(schema: dict) -> set[str]:
+    """Keywords in a schema, or in those inside it, that :func:`schema_errors` doesn't check."""
+    inner = [*schema.get("properties", {}).values(), *(s for k in ("items", "additionalProperties") if isinstance(s := schema.get(k), dict))]
+    return (set(schema) - KEYWORDS).union(*map(unknown_keywords, inner))
+
+
 def _levels(calls: DataFrame) -> DataFrame:
     """Level of every call; NULL for calls in a cycle and those that need one. Takes one round for each level."""
     needs = stored(
@@ -110,8 +150,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     Returns one row per identifier: ``conv_id``, ``call_id``, ``turn``,
     ``level`` (NULL in a cycle), ``status`` (``answered``, ``unanswered`` or
-    ``orphan`` for a result without a call), ``errors`` and ``message``.
+    ``orphan`` for a result without a call), ``errors`` and ``message``. Very
+    long or deeply nested arguments are allowed; what can't be read is an
+    error of its call. Empty tables give an empty result. A schema with
+    keywords that aren't checked is refused.
     """
+    if unchecked := set().union(*map(unknown_keywords, schemas.values())):
+        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unchecked))}")
     key = ["conv_id", "call_id"]
     first_call = (
         calls.where("conv_id is not null and call_id is not null")
@@ -146,20 +191,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            errors, messages = [], []
-            for row in batch.to_pylist():
-                found, message = [], {"id": row["call_id"], "result": row["content"]}
-                if row["status"] != "orphan":
-                    try:
-                        arguments = json.loads(row["arguments"] or "", parse_constant=_refuse)
-                    except ValueError:
-                        arguments, found = row["arguments"], ["$: not JSON"]
-                    else:
-                        schema = schemas.get(row["name"])
-                        found = ["unknown tool"] if schema is None else schema_errors(arguments, schema)
-                    message |= {"name": row["name"], "arguments": arguments}
-                errors.append(found)
-                messages.append(canonical_json(message))
+            made = [write_message(row, schemas) for row in batch.to_pylist()]
+            errors, messages = [m[0] for m in made], [m[1] for m in made]
             yield pa.record_batch(
                 [*batch.columns[:5], pa.array(errors, pa.list_(pa.string())), pa.array(messages, pa.string())],
                 [*key, "turn", "level", "status", "errors", "message"],
