@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appmart.llm.storage import stored, within_reach
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Public suffixes of two labels that are common in web crawls.
@@ -99,7 +101,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     labelled pages and prior behind it). Pages are summed by host before
     anything else, so a host with many pages is no burden.
     """
-    hosts = (
+    hosts = stored(
         outcomes.where("host <> '' and good is not null")
         .groupBy("host")
         .agg(F.count("*").alias("n"), F.sum("good").alias("good"))
@@ -121,7 +123,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     by_host = shrink(hosts.join(parent, "domain"), F.col("prior"))
     levels = ((by_host, "host"), (by_domain, "domain"), (by_suffix, "suffix"))
     parts = [df.select(F.col(c).alias("name"), F.lit(c).alias("level"), "share", "weight") for df, c in levels]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stored(parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
 
 def judge_urls(
@@ -164,21 +166,31 @@ def judge_urls(
     )
 
 
-def outcomes_by_title(pages: DataFrame, docs: DataFrame, labels: DataFrame, title_chars: int = 60) -> DataFrame:
+def _decoded(text: Column) -> Column:
+    """A text with its most common character references decoded."""
+    for reference, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
+        text = F.replace(text, F.lit(reference), F.lit(character))
+    return text
+
+
+def outcomes_by_title(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled outcomes of pages whose title is the first line of a labelled document.
 
     Returns ``host`` and ``good``, one row per page that has an outcome: 1 if
-    at least half of the documents with this first line have quality 1. Titles
-    are compared by their first ``title_chars`` characters.
+    at least half of the documents with this first line have quality 1. Whole
+    titles are compared. Only first lines that are longer than every title
+    are cut to the length of the longest one, because the site may have done
+    so too.
     """
-    opening = F.trim(F.substring(F.substring_index("text", "\n", 1), 1, title_chars))
-    labelled = (
+    title = F.trim(_decoded(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)))
+    titled = stored(pages.select(url_host(F.col("url")).alias("host"), title.alias("opening")).where("opening <> ''"))
+    longest = titled.agg(F.max(F.length("opening"))).first()[0] or 0
+    opening = F.trim(F.substring(F.trim(F.substring_index("text", "\n", 1)), 1, longest))
+    labelled = stored(
         docs.select("doc_id", opening.alias("opening"))
         .join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
         .groupBy("opening")
         .agg((F.avg("quality") >= 0.5).cast("int").alias("good"))
         .where("opening <> ''")
     )
-    title = F.trim(F.substring(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1), 1, title_chars))
-    titled = pages.select(url_host(F.col("url")).alias("host"), title.alias("opening"))
-    return titled.join(labelled, "opening").select("host", "good")
+    return titled.join(within_reach(labelled), "opening").select("host", "good")
