@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appmart.llm.storage import stored
+
 # Kinds in the order in which spans with one start are listed. The first three are reported by themselves.
 KINDS = ("assign", "access", "hex", "key", "endpoint")
 
@@ -70,9 +72,10 @@ def _found(text: Column, kind: str) -> Column:
 
 def _linked(rows: DataFrame, text: Column, reach: int) -> DataFrame:
     """Weak candidates that belong to an access identifier: ``id``, ``digest`` and their spans."""
-    parts = rows.where(text.contains("AKIA")).select(
+    # Few texts name an identifier. Their parts are stored, so that the texts are searched once.
+    parts = stored(rows.where(text.contains("AKIA")).select(
         "id", "digest", F.explode(F.concat(*[_found(text, k) for k in ("access", "key", "endpoint")])).alias("span")
-    ).select("id", "digest", "span.*").distinct()
+    ).select("id", "digest", "span.*").distinct())
     access, key, endpoint = (parts.where(F.col("kind") == KINDS.index(k)) for k in ("access", "key", "endpoint"))
 
     def near(identifiers: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appmart.llm.storage import stored
 from appmart.llm.text import SegmentHasher, shingle_hashes, slices, utf8, words
 
 # Words consist of ASCII letters and digits and of all non-ASCII characters.
@@ -29,7 +30,7 @@ IN_WORD = np.zeros(256, bool)
 IN_WORD[48:58] = IN_WORD[65:91] = IN_WORD[97:123] = IN_WORD[128:] = True
 
 # Benchmark characters that one search holds; a larger benchmark is searched in several passes.
-BLOCK_CHARS = 64_000_000
+BLOCK_CHARS = 4_000_000
 
 _MATCH = "array<struct<item_id:string,doc_word:int,item_word:int,n_words:int>>"
 
@@ -130,8 +131,6 @@ def find_matches(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, dict[in
     return n_words, found
 
 
-
-
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str, window: int) -> Iterator[Windows]:
     """The benchmark in parts of bounded size, so that none outgrows the driver or a task."""
     items = benchmark.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text")).where(
@@ -167,7 +166,10 @@ def match_benchmark(
         "row", F.lit(0).cast("long").alias("n_words"), F.array().cast(_MATCH).alias("matches")
     )
     at = docs.columns.index(text_column)
-    for windows in _blocks(benchmark, item_id_column, item_text_column, window):
+    for k, windows in enumerate(_blocks(benchmark, item_id_column, item_text_column, window)):
+        if k:
+            # A stage of its own for each part, so that a task holds one at a time.
+            rows = stored(rows)
         shared = docs.sparkSession.sparkContext.broadcast(windows)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appmart.llm.text import slices, utf8, words
@@ -126,7 +126,7 @@ def fit_languages(
     language_column: str = "lang",
     per_language: int = EXAMPLES_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Fit the model on a sample of at most ``per_language`` documents with each language.
+    """Fit the model on all documents with a language, or on about ``per_language`` of those with a frequent one.
 
     The sample is the same on every run: the ids with the smallest hashes.
     Rows whose text or language is NULL are ignored.
@@ -134,11 +134,8 @@ def fit_languages(
     known = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
     ).where("text is not null and lang is not null and id is not null")
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = (
-        known.select("id", "lang").withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= per_language).drop("n")
-    )
-    languages = [r.lang for r in sample.select("lang").distinct().orderBy("lang").collect()]
+    totals = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").collect()
+    languages = [r.lang for r in totals]
     number = {lang: k for k, lang in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +157,9 @@ def fit_languages(
         lang, column = np.nonzero(groups)
         yield pa.record_batch([pa.array(lang), pa.array(column), pa.array(groups[lang, column])], ["lang", "col", "n"])
 
-    # The sample has at most per_language rows for each language.
-    chosen = known.drop("lang").join(F.broadcast(sample), "id").select("text", "lang")
+    # One row for each language.
+    shares = docs.sparkSession.createDataFrame([(r.lang, per_language / r.n) for r in totals], "lang string, share double")
+    chosen = known.join(F.broadcast(shares), "lang").where(F.xxhash64("id") / 2.0**64 + 0.5 < F.col("share")).select("text", "lang")
     counted = (
         chosen.mapInArrow(count, "lang long, col long, n long").groupBy("lang", "col").agg(F.sum("n").alias("n")).toArrow()
     )

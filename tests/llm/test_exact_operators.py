@@ -74,7 +74,9 @@ def test_near_duplicates_of_repeated_and_missing_ids(spark):
     assert ngram_join.keep_one_per_group(docs).count() == len(rows)
 
 
-def test_matches_cover_every_repeated_window(spark, texts):
+@pytest.mark.parametrize("block", [4_000_000, 500])
+def test_matches_cover_every_repeated_window(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", block)
     passages = {"p": texts[-1][1], "q": texts[-9][1], "short": "one two", "none": None, "empty": ""}
     benchmark = spark.createDataFrame(list(passages.items()), "item_id string, text string")
     docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "0L as n_words", "'x' as matches")
