@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from appmart.llm.text import slices
 
 # Distinct strings whose tokens a task remembers before it starts anew.
-MEMORY_CHUNKS = 100_000
+MEMORY_CHUNKS = 60_000
 
 # Texts that are encoded together; the more there are, the fewer times each merge is applied.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 
 @functools.cache

@@ -38,7 +38,7 @@ MOST_TERMS = 8000
 
 _SCORE = T.StructType().add("score", T.DoubleType()).add("evidence", T.ArrayType(T.LongType()))
 
-BLOCK = 64
+BLOCK = 128
 NEIGHBOURS = 12
 
 
