@@ -108,7 +108,7 @@ class NearestExamples:
         self.most = np.zeros(n_terms * self.blocks, np.float32)
         np.maximum.at(self.most, cell, np.nextafter(self.weight.astype(np.float32), np.float32(2)))
         self.most = self.most.reshape(n_terms, self.blocks)
-        self._known: dict[bytes, tuple[float, list[int]]] = {}
+        self._known: dict[bytes, tuple[float, np.ndarray]] = {}
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of the ``k`` nearest examples; equal ones in order of position."""
@@ -129,10 +129,10 @@ class NearestExamples:
             found, similarity = found[best], similarity[best]
         return found, similarity
 
-    def score(self, term: np.ndarray, weight: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the ids of the nearest examples."""
+    def score(self, term: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
+        """Share of toxic votes, and the ids of the examples that voted, nearest first."""
         if not len(term) or not self.blocks:
-            return self.without_terms, []
+            return self.without_terms, self.ids[:0]
         key = term.tobytes() + weight.tobytes()
         if key not in self._known:
             found, similarity = self.nearest(term, weight, NEIGHBOURS)
@@ -140,7 +140,7 @@ class NearestExamples:
             score = float((vote * self.labels[found]).sum() / vote.sum()) if vote.sum() else self.without_terms
             if len(self._known) > 50_000:
                 self._known.clear()
-            self._known[key] = min(1.0, max(0.0, score)), self.ids[found[:3]].tolist()
+            self._known[key] = min(1.0, max(0.0, score)), self.ids[found]
         return self._known[key]
 
 
@@ -227,7 +227,7 @@ def score_toxicity(docs: DataFrame, examples: NearestExamples, text_column: str
     """Score every text from 0 to 1; higher means that a toxic label is likelier.
 
     Returns ``row`` (the input row as a struct, so that its column names
-    can't clash), ``score`` and ``evidence`` (ids of the nearest examples). A
+    can't clash), ``score`` and ``evidence`` (ids of the examples that voted). A
     text without any typical term, also a NULL or empty one, gets the share of
     toxic documents among such examples and has no evidence.
     """

@@ -155,3 +155,15 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert found["x"].errors == ["$: not JSON"] and found["y"].errors == ["unknown tool"]
     assert found["c"].message == '{"arguments":{"a":"é","n":2},"id":"c","name":"f","result":null}'
     assert json.loads(found["a"].message)["result"] == "one"
+
+
+def test_toxicity_scores_are_shares_of_toxic_documents(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    known = labels.where("toxic is not null").select("doc_id", "toxic")
+    examples = toxicity.fit_examples(docs, known.where("doc_id % 2 = 0"))
+    rest = docs.select("doc_id", "text").join(known.where("doc_id % 2 = 1"), "doc_id")
+    scored = toxicity.score_toxicity(rest, examples).select("row.toxic", "score", "evidence").collect()
+    groups = [[r for r in scored if low <= r.score < high] for low, high in ((0, 0.2), (0.2, 0.8), (0.8, 1.01))]
+    error = sum(abs(sum(r.score - r.toxic for r in g)) for g in groups) / len(scored)
+    assert error < 0.05
+    assert max(len(r.evidence) for r in scored) == toxicity.NEIGHBOURS
