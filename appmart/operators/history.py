@@ -1,8 +1,8 @@
-"""Type-2 history of developer names across catalogue scrape runs."""
+"""What changes across catalogue scrape runs: type-2 history of developer names, presence and values of apps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appmart.functions import ntz_literal, trim_spaces
@@ -59,3 +59,49 @@ def history_from_runs(names_by_run: DataFrame) -> DataFrame:
     return streaks.join(nxt, streaks["_last"] + 1 == nxt["_next_no"], "left").select(
         "developer_name", "valid_from", "valid_to"
     )
+
+
+def presence_changes(rows: DataFrame, key: str, run: str) -> DataFrame:
+    """When keys appear in, leave and return to a series of complete runs.
+
+    Returns ``run``, ``key``, ``old_value`` (NULL for a new key) and
+    ``new_value``, which are ``listed`` or ``gone``. The first run is the
+    baseline and gives no rows. Only the runs in which a key is listed are
+    compared, so no row is made for a key and a run without it.
+    """
+    # One row per run: few enough for one task and for every executor.
+    in_time = Window.orderBy(run)
+    runs = rows.select(run).distinct().select(
+        run, F.lag(run).over(in_time).alias("_run_before"), F.lead(run).over(in_time).alias("_run_after")
+    )
+    of_key = Window.partitionBy(key).orderBy(run)
+    listed = rows.select(key, run).distinct().join(F.broadcast(runs), run).withColumns(
+        {"_listed_before": F.lag(run).over(of_key), "_listed_after": F.lead(run).over(of_key)}
+    )
+    came = F.when(
+        F.col("_run_before").isNotNull() & ~F.col("_listed_before").eqNullSafe(F.col("_run_before")),
+        F.struct(F.col(run).alias("at"), F.when(F.col("_listed_before").isNotNull(), "gone").alias("old"), F.lit("listed").alias("new")),
+    )
+    left = F.when(
+        F.col("_run_after").isNotNull() & ~F.col("_listed_after").eqNullSafe(F.col("_run_after")),
+        F.struct(F.col("_run_after").alias("at"), F.lit("listed").alias("old"), F.lit("gone").alias("new")),
+    )
+    return listed.select(key, F.explode(F.array_compact(F.array(came, left))).alias("change")).select(
+        F.col("change.at").alias(run), key, F.col("change.old").alias("old_value"), F.col("change.new").alias("new_value")
+    )
+
+
+def value_changes(rows: DataFrame, key: str, run: str, values: dict[str, Column]) -> DataFrame:
+    """When the text values of a key differ from the last ones known.
+
+    ``values`` gives each field's text; a NULL is not known, is no change and
+    doesn't hide the value before it. Returns ``run``, ``key``, ``field``,
+    ``old_value`` and ``new_value``.
+    """
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), value.alias("new_value")) for name, value in values.items()])
+    in_time = Window.partitionBy(key, "field").orderBy(run)
+    return (
+        rows.select(run, key, F.inline(fields)).where("new_value is not null")
+        .withColumn("old_value", F.lag("new_value").over(in_time)).where("old_value <> new_value")
+        .select(run, key, "field", "old_value", "new_value")
+    )

@@ -76,8 +76,8 @@ def stg_reviews(landing: DataFrame) -> DataFrame:
     return first.select(*STG_REVIEW_COLUMNS)
 
 
-def _typed_apps(landing_catalog: DataFrame) -> DataFrame:
-    """Catalogue rows typed as staged apps, keeping the landing order columns."""
+def _typed_apps(landing_catalog: DataFrame, *more: str) -> DataFrame:
+    """Catalogue rows typed as staged apps, keeping the landing order columns and those named in ``more``."""
     price = F.coalesce(number_or_null("price"), F.lit(0.0))
     return landing_catalog.where(F.col("appId").isNotNull()).select(
         trim_spaces("appId").alias("app_id"),
@@ -92,6 +92,7 @@ def _typed_apps(landing_catalog: DataFrame) -> DataFrame:
         "_loaded_at",
         "_source_file",
         "_seq",
+        *more,
     )
 
 
@@ -101,12 +102,16 @@ def stg_apps(landing_catalog: DataFrame) -> DataFrame:
     return latest.select(*STG_APP_COLUMNS)
 
 
-def stg_apps_by_run(app_records: DataFrame) -> DataFrame:
-    """Every catalogue run staged by the rules of :func:`stg_apps`: one row per run (``_loaded_at``) and app id."""
+def stg_apps_by_run(app_records: DataFrame, *more: str) -> DataFrame:
+    """Every catalogue run staged by the rules of :func:`stg_apps`: one row per run (``_loaded_at``) and app id.
+
+    The columns named in ``more`` come from the very record that staging kept.
+    """
     rows = app_records.withColumns({
         "_loaded_at": F.col("scraped_at"), "_source_file": F.col("source_file"), "_seq": F.col("record_no"),
     })
-    return keep_first(_typed_apps(rows), ["_loaded_at", "app_id"], ["_source_file", "_seq"]).select(*STG_APP_COLUMNS)
+    first = keep_first(_typed_apps(rows, *more), ["_loaded_at", "app_id"], ["_source_file", "_seq"])
+    return first.select(*STG_APP_COLUMNS, *more)
 
 
 def filter_valid_reviews(review_records: DataFrame) -> DataFrame:

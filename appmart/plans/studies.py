@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from appmart.functions import parse_review_time, round2, trim_spaces
+from appmart.functions import parse_review_time, price_from_text, round2, trim_spaces
 from appmart.functions.text import distinct_words
 from appmart.operators import staging as stg
 from appmart.operators.copies import find_copies
 from appmart.operators.dedup import keep_first, keep_top_n
-from appmart.operators.history import developer_names_by_run
-from appmart.plans.common import inputs
-from appmart.plans.warehouse import land_review_batches, snapshot_developers, stg_reviews
+from appmart.operators.history import developer_names_by_run, presence_changes, value_changes
+from appmart.plans.common import inputs, store_table
+from appmart.plans.serving import clean_reviews
+from appmart.plans.warehouse import WAREHOUSE, fact_reviews_full, land_review_batches, snapshot_developers, stg_apps, stg_reviews
 
 
 def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +171,64 @@ def market_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = Window.partitionBy("category_name").orderBy(F.desc("gained_per_day"))
     return speed.withColumn("category_rank", F.rank().over(order).cast("long"))
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored log of what changed in the store catalogue from run to run.
+
+    The field ``listing`` tells apps that are new, gone or back. The others
+    compare an app's name, developer, category, install level and pricing with
+    the last known value of an earlier run, so a value that a run lacks is no
+    change.
+    """
+    (app_records,) = inputs(spark, data_dir, "app_records")
+    staged = stg.stg_apps_by_run(app_records.withColumn("price_text", F.col("price")), "price_text").withColumnRenamed(
+        "_loaded_at", "scraped_at"
+    )
+
+    def known(column: str) -> Column:
+        return F.when(F.col(column).rlike(r"[^\s\p{Z}]") & (trim_spaces(column) != "Unknown"), F.col(column))
+
+    values = {name: known(name) for name in ("app_name", "developer_name", "category_name")} | {
+        "installs": F.col("installs").cast("string"),
+        "pricing": F.when(F.col("price_text").isNotNull(), F.when(price_from_text("price_text") > 0, "paid").otherwise("free")),
+    }
+    listing = presence_changes(staged, "app_id", "scraped_at").withColumn("field", F.lit("listing"))
+    changes = value_changes(staged, "app_id", "scraped_at", values).unionByName(listing)
+    return store_table(spark, data_dir, WAREHOUSE, "catalog_changes", changes)
+
+
+def reconcile_serving_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the dashboard's reviews and the warehouse's facts disagree: reviews per app and finding.
+
+    Clean reviews, staged reviews and facts each have one row per review id,
+    so one aggregation by that id brings them together, with one shuffle.
+    """
+    (records,) = inputs(spark, data_dir, "review_records")
+    review_files = records.select(F.col("source_file").alias("_source_file"), F.lit(False).alias("from_batch")).distinct()
+    facts = fact_reviews_full(spark, data_dir).select("review_id", "rating", "_source_file").join(
+        review_files, "_source_file", "left"
+    )
+    sides = (
+        clean_reviews(spark, data_dir).select(F.col("reviewId").alias("review_id"), F.struct("app_id", "score").alias("served"))
+        .unionByName(stg_reviews(spark, data_dir).select("review_id", F.struct("app_id").alias("staged")), allowMissingColumns=True)
+        .unionByName(facts.select(
+            "review_id", F.struct("rating", F.coalesce("from_batch", F.lit(True)).alias("from_batch")).alias("fact")
+        ), allowMissingColumns=True)
+    )
+    reviews = sides.groupBy("review_id").agg(*[F.max(side).alias(side) for side in ("served", "staged", "fact")])
+    known = stg_apps(spark, data_dir).select(F.col("app_id").alias("known_app"))
+    served, fact = F.col("served").isNotNull(), F.col("fact").isNotNull()
+    finding = (
+        F.when(served & fact, F.when(F.col("served.score") == F.col("fact.rating"), "same").otherwise("rating_differs"))
+        .when(fact, F.when(F.col("fact.from_batch"), "from_batch").otherwise("first_copy_rejected"))
+        .when(F.col("review_id").isNull(), "no_id")
+        .when(F.col("staged").isNull(), "not_staged")
+        .when(F.col("known_app").isNull(), "unknown_app")
+        .otherwise("outside_calendar")
+    )
+    return (
+        reviews.where(served | fact).join(known, F.col("staged.app_id") == F.col("known_app"), "left")
+        .groupBy(F.when(served, F.col("served.app_id")).otherwise(F.col("staged.app_id")).alias("app_id"), finding.alias("finding"))
+        .agg(F.count(F.lit(1)).alias("n_reviews"))
+    )

@@ -72,3 +72,20 @@ def test_snapshot_job_rerun_changes_nothing(spark, small):
     first = sorted(map(tuple, warehouse.snapshot_developers(spark, small).collect()), key=repr)
     again = sorted(map(tuple, warehouse.snapshot_developers(spark, small).collect()), key=repr)
     assert first == again and len(first) > 0
+
+
+def test_presence_and_values_across_runs(spark):
+    rows = [(1, "a", "x"), (1, "b", "x"), (2, "a", None), (2, "c", "y"), (3, "a", "x"), (3, "b", "z"), (4, "a", "w"), (4, "a", "w")]
+    runs = spark.createDataFrame(rows, "run int, app string, name string")
+    assert sorted(map(tuple, h.presence_changes(runs, "app", "run").collect()), key=str) == [
+        (2, "b", "listed", "gone"),
+        (2, "c", None, "listed"),
+        (3, "b", "gone", "listed"),
+        (3, "c", "listed", "gone"),
+        (4, "b", "listed", "gone"),
+    ]
+    # A missing name is no change, and a name is compared across absences.
+    changed = h.value_changes(runs, "app", "run", {"name": F.col("name")}).collect()
+    assert sorted(map(tuple, changed)) == [(3, "b", "name", "x", "z"), (4, "a", "name", "x", "w")]
+    none = runs.limit(0)
+    assert h.presence_changes(none, "app", "run").isEmpty()
