@@ -21,6 +21,11 @@ def short_label(title: Column | str, length: int) -> Column:
     return F.substring(F.substring_index(title, ":", 1), 1, length)
 
 
+def words(text: Column | str) -> Column:
+    """The words of a text in order: runs of letters and combining marks of any script, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+
+
 def distinct_words(text: Column | str) -> Column:
-    """The different words of a text, sorted: runs of letters and combining marks of any script, in lower case."""
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))))
+    """The different words of a text (see :func:`words`), sorted."""
+    return F.array_sort(F.array_distinct(words(text)))

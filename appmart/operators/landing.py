@@ -6,6 +6,10 @@ name and job are recorded in the table's ``_files`` list, which is written
 after the data commits. Readers take only recorded jobs, so the partial
 output of a stopped job is ignored, and a rerun lands those files again
 under a new job. Nothing is overwritten or deleted.
+
+A batch that is delivered again under the same name can replace its earlier
+delivery. Its rows lie beside the others, and the list ``_corrections`` names
+it. Readers choose whether they see the table with or without corrections.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmart.functions import ntz_literal
+from appmart.operators.dedup import keep_first
 from appmart.operators.ingest import METADATA_FIELDS, app_metadata
 from appmart.sources import store
 from appmart.sources.review_lines import malformed_lines, parse_review_lines
@@ -67,19 +72,25 @@ class ReviewLanding:
         self.folder = folder
         self.data_path = f"{folder}/data"
         self.files_path = f"{folder}/_files"
+        self.corrections_path = f"{folder}/_corrections"
         self.quarantine_path = f"{folder}/_quarantine"
 
-    def landed_files(self) -> DataFrame:
+    def landed_files(self, corrected: bool = False) -> DataFrame:
+        """One row per landed file name: its first delivery, or its latest if ``corrected``."""
         if not store.exists(self.spark, self.files_path):
             return self.spark.createDataFrame([], LANDED_FILES_SCHEMA)
-        return self.spark.read.schema(LANDED_FILES_SCHEMA).parquet(self.files_path)
-
-    def table(self) -> DataFrame:
-        """Landed rows of every recorded file."""
+        files = self.spark.read.schema(LANDED_FILES_SCHEMA).parquet(self.files_path)
+        if not corrected or not store.exists(self.spark, self.corrections_path):
+            return files
+        later = self.spark.read.schema(LANDED_FILES_SCHEMA).parquet(self.corrections_path)
+        return keep_first(files.unionByName(later), ["_source_file"], [F.desc("_loaded_at")])
+
+    def table(self, corrected: bool = False) -> DataFrame:
+        """Landed rows of every recorded file, from its latest delivery if ``corrected``."""
         if not store.exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], LANDING_REVIEW_SCHEMA).select(*LANDING_REVIEW_COLUMNS)
         data = self.spark.read.schema(LANDING_REVIEW_SCHEMA + ", _job STRING").parquet(self.data_path)
-        recorded = self.landed_files().select("_source_file", "_job")
+        recorded = self.landed_files(corrected).select("_source_file", "_job")
         return data.join(recorded, ["_source_file", "_job"], "left_semi").select(*LANDING_REVIEW_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
@@ -89,7 +100,7 @@ class ReviewLanding:
         lines = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
         return lines.join(self.landed_files().select("_job").distinct(), "_job", "left_semi").drop("_job")
 
-    def _append(self, rows: DataFrame, deliveries: DataFrame, job: str) -> None:
+    def _append(self, rows: DataFrame, deliveries: DataFrame, job: str, files_path: str | None = None) -> None:
         """Write the rows of new files under job ``job``, then record the files as landed by it."""
         (
             rows.select(*LANDING_REVIEW_COLUMNS)
@@ -99,7 +110,7 @@ class ReviewLanding:
             .parquet(self.data_path)
         )
         deliveries.select("_source_file", "_loaded_at", F.lit(job).alias("_job")).write.mode("append").parquet(
-            self.files_path
+            files_path or self.files_path
         )
 
     def land_review_files(self, review_records: DataFrame) -> None:
@@ -155,7 +166,26 @@ class ReviewLanding:
         """
         first_delivery = review_lines.groupBy("source_file").agg(F.min("file_time").alias("file_time"))
         landed = self.landed_files().select(F.col("_source_file").alias("source_file"))
-        new = first_delivery.join(landed, "source_file", "left_anti").cache()
+        self._land_deliveries(review_lines, first_delivery.join(landed, "source_file", "left_anti"), self.files_path)
+
+    def correct_review_batches(self, review_lines: DataFrame, review_records: DataFrame) -> None:
+        """Land the latest delivery of every landed batch that was delivered again, as its correction.
+
+        A latest delivery without any review withdraws the batch. Names that
+        scraped review files have are left alone.
+        """
+        latest = review_lines.groupBy("source_file").agg(F.max("file_time").alias("file_time"))
+        landed = self.landed_files(corrected=True).select(F.col("_source_file").alias("source_file"), "_loaded_at")
+        newer = (
+            latest.join(landed, "source_file").where("file_time > _loaded_at")
+            .join(review_records.select("source_file").distinct(), "source_file", "left_anti")
+            .select("source_file", "file_time")
+        )
+        self._land_deliveries(review_lines, newer, self.corrections_path)
+
+    def _land_deliveries(self, review_lines: DataFrame, deliveries: DataFrame, files_path: str) -> None:
+        """Land the batch deliveries named in ``deliveries`` and record them in the list ``files_path``."""
+        new = deliveries.cache()
         if new.isEmpty():
             new.unpersist()
             return
@@ -171,5 +201,5 @@ class ReviewLanding:
             F.col("line_no").alias("_line_no"),
         )
         self._append(rows, new.select(F.col("source_file").alias("_source_file"),
-                                      F.col("file_time").alias("_loaded_at")), job)
+                                      F.col("file_time").alias("_loaded_at")), job, files_path)
         new.unpersist()

@@ -96,10 +96,11 @@ def _typed_apps(landing_catalog: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def stg_apps(landing_catalog: DataFrame) -> DataFrame:
-    """One typed catalogue row per trimmed app id, from its latest load."""
-    latest = keep_first(_typed_apps(landing_catalog), ["app_id"], [F.desc("_loaded_at"), "_source_file", "_seq"])
-    return latest.select(*STG_APP_COLUMNS)
+def stg_apps(landing_catalog: DataFrame, *more: str) -> DataFrame:
+    """One typed catalogue row per trimmed app id, from its latest load, with the columns of that record named in ``more``."""
+    typed = _typed_apps(landing_catalog, *more)
+    latest = keep_first(typed, ["app_id"], [F.desc("_loaded_at"), "_source_file", "_seq"])
+    return latest.select(*STG_APP_COLUMNS, *more)
 
 
 def stg_apps_by_run(app_records: DataFrame, *more: str) -> DataFrame:

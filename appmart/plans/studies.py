@@ -11,9 +11,12 @@ from appmart.operators import staging as stg
 from appmart.operators.copies import find_copies
 from appmart.operators.dedup import keep_first, keep_top_n
 from appmart.operators.history import developer_names_by_run, presence_changes, value_changes
+from appmart.operators.similar_texts import most_similar, word_weights
 from appmart.plans.common import inputs, store_table
 from appmart.plans.serving import clean_reviews
-from appmart.plans.warehouse import WAREHOUSE, fact_reviews_full, land_review_batches, snapshot_developers, stg_apps, stg_reviews
+from appmart.plans.warehouse import (
+    WAREHOUSE, fact_reviews_full, land_review_batches, landing_catalog, snapshot_developers, stg_apps, stg_reviews,
+)
 
 
 def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +176,22 @@ def market_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed.withColumn("category_rank", F.rank().over(order).cast("long"))
 
 
+def competing_apps(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """Each app's closest competitors by the words of their store descriptions, with the competitors' ratings.
+
+    See :func:`appmart.operators.similar_texts.most_similar`. Apps without a
+    competitor that shares a telling word are absent.
+    """
+    apps = stg.stg_apps(landing_catalog(spark, data_dir), "description")
+    weights = store_table(spark, data_dir, WAREHOUSE, "description_words",
+                          word_weights(apps.select(F.col("app_id").alias("id"), F.col("description").alias("text"))))
+    ratings = apps.select(F.col("app_id").alias("other"), F.col("catalog_rating").alias("competitor_rating"))
+    return most_similar(weights, most).join(ratings, "other").select(
+        F.col("id").alias("app_id"), F.col("rank").alias("competitor_rank"), F.col("other").alias("competitor_id"),
+        "similarity", "competitor_rating",
+    )
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored log of what changed in the store catalogue from run to run.
 
