@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # (table, column) pairs that must be filled.
@@ -129,10 +129,8 @@ def check_no_orphans(fact: DataFrame, apps: DataFrame) -> DataFrame:
 def check_dominant_rating(fact: DataFrame, threshold: float = DOMINANT_SHARE) -> DataFrame:
     """A rating (NULL included) held by more than ``threshold`` percent of the fact's rows."""
     counts = fact.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    total = fact.agg(F.count(F.lit(1)).alias("_total"))
-    shares = counts.crossJoin(F.broadcast(total)).withColumn(
-        "_share", F.lit(100.0) * F.col("n") / F.col("_total")
-    )
+    # One row per rating is left, so the total over all of them needs no partition.
+    shares = counts.withColumn("_share", F.lit(100.0) * F.col("n") / F.sum("n").over(Window.partitionBy()))
     return shares.where(F.col("_share") > threshold).select(
         "rating", "n", F.round("_share", 1).alias("pct")
     )
@@ -155,7 +153,12 @@ def approx_review_id_counts(fact: DataFrame, staged: DataFrame, rsd: float = 0.0
 
 
 def quality_report(tables: dict[str, DataFrame], staged: DataFrame) -> DataFrame:
-    """All 37 declared tests as one table: failures per test and whether it passed."""
+    """All 37 declared tests as one table: failures per test and whether it passed.
+
+    The orphans of :func:`check_no_orphans` are the fact's missing app keys and
+    those without an app. Both are counted by other tests, so the report adds
+    them up instead of joining the fact with the apps once more.
+    """
     not_null = check_not_null(tables).select(
         "table_name", F.lit("not_null").alias("check_name"), "column_name", "failures"
     )
@@ -182,9 +185,19 @@ def quality_report(tables: dict[str, DataFrame], staged: DataFrame) -> DataFrame
         )
 
     tests = [
-        table_test(check_no_orphans(fact, tables["dim_apps"]), "no_orphan_reviews"),
         table_test(check_dominant_rating(fact), "rating_distribution_sane"),
         table_test(check_no_ghost_rows(fact, staged), "no_data_loss"),
     ]
     report = _union([not_null, unique, accepted, relationships, *tests])
-    return report.withColumn("passed", F.col("failures") == 0)
+    test = F.struct("check_name", "column_name")
+    orphans = F.struct(F.lit("no_orphan_reviews").alias("check_name"), F.lit(None).cast("string").alias("column_name"))
+    counts_orphans = (
+        (F.col("table_name") == "fact_reviews") & (F.col("column_name") == "app_key")
+        & F.col("check_name").isin("not_null", "relationships")
+    )
+    return (
+        report.select("table_name", "failures",
+                      F.explode(F.when(counts_orphans, F.array(test, orphans)).otherwise(F.array(test))).alias("_test"))
+        .groupBy("table_name", "_test.check_name", "_test.column_name").agg(F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )

@@ -7,12 +7,15 @@ deleting the files of earlier runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from appmart.operators import clean as clean_ops
 from appmart.operators import ingest as ops
 from appmart.plans.common import inputs
 from appmart.session import workspace
+from appmart.sources import store
 from appmart.sources.json_files import (
     read_json_array_files,
     read_json_lines,
@@ -36,15 +39,25 @@ REVIEW_FILE_COLUMNS = [
 ]
 
 
-def fresh_folder(spark: SparkSession, parent: str) -> str:
-    """A new folder below ``parent`` for this run's files, recorded as the latest output."""
-    import uuid
+def _export(spark: SparkSession, data_dir: str, name: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, then record it as the current output ``name``; returns its path.
+
+    If ``write`` fails, the earlier output stays current.
+    """
+    parent = workspace(spark, data_dir, INGEST, name)
+    path = store.new_part_path(parent, "run")
+    write(path)
+    store.adopt_part(spark, parent, path, replace=True)
+    return path
+
+
+def _export_json_array(spark: SparkSession, data_dir: str, name: str, records: DataFrame) -> str:
+    return _export(spark, data_dir, name,
+                   lambda path: write_json_array_files(records, path, ["source_file", "record_no"]))
 
-    from appmart.sources import store
 
-    folder = f"run-{uuid.uuid4().hex[:12]}"
-    store.write_text_file(spark, f"{parent}/{store.POINTER}", folder)
-    return f"{parent}/{folder}"
+def _export_json_lines(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> str:
+    return _export(spark, data_dir, name, lambda path: write_json_lines(rows, path))
 
 
 def search_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +74,13 @@ def _metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project catalogue records to the metadata fields and write them as JSON array files."""
     metadata = _metadata(spark, data_dir)
-    write_json_array_files(metadata, fresh_folder(spark, workspace(spark, data_dir, INGEST, "app_metadata_json")),
-                           ["source_file", "record_no"])
+    _export_json_array(spark, data_dir, "app_metadata_json", metadata)
     return metadata
 
 
 def export_apps_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the metadata records as JSON array files and return them read back with an all-text schema."""
-    path = fresh_folder(spark, workspace(spark, data_dir, INGEST, "apps_json_array"))
-    write_json_array_files(_metadata(spark, data_dir), path, ["source_file", "record_no"])
+    path = _export_json_array(spark, data_dir, "apps_json_array", _metadata(spark, data_dir))
     return read_json_array_files(spark, path, APP_FILE_SCHEMA)
 
 
@@ -96,8 +107,7 @@ def nested_timestamps_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reviews_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write flattened review pages as JSON Lines review files and return them read back as text."""
-    path = fresh_folder(spark, workspace(spark, data_dir, INGEST, "reviews_jsonl"))
-    write_json_lines(ops.review_export_rows(_flat(spark, data_dir)), path)
+    path = _export_json_lines(spark, data_dir, "reviews_jsonl", ops.review_export_rows(_flat(spark, data_dir)))
     return read_json_lines(spark, path, REVIEW_FILE_SCHEMA).select(*REVIEW_FILE_COLUMNS)
 
 
@@ -107,13 +117,12 @@ def ingest_found_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     found = ops.search_app_ids(hits).select("app_id")
     records = ops.app_metadata(clean_ops.latest_run(app_records))
     found_records = records.join(found.withColumnRenamed("app_id", "appId"), "appId", "left_semi")
-    write_json_array_files(found_records.select("source_file", "record_no", *ops.METADATA_FIELDS),
-                           fresh_folder(spark, workspace(spark, data_dir, INGEST, "found_apps_json")),
-                           ["source_file", "record_no"])
+    _export_json_array(spark, data_dir, "found_apps_json",
+                       found_records.select("source_file", "record_no", *ops.METADATA_FIELDS))
     reviews = ops.newest_reviews_per_app(ops.flatten_review_pages(pages), 50).join(found, "app_id", "left_semi")
     written = reviews.select(
         "app_id", "reviewId", "rank", "userName", "score", "content", "thumbsUpCount",
         ops.iso_timestamp_text("at").alias("at"), ops.iso_timestamp_text("fetched_at").alias("fetched_at"),
     )
-    write_json_lines(written, fresh_folder(spark, workspace(spark, data_dir, INGEST, "found_reviews_jsonl")))
+    _export_json_lines(spark, data_dir, "found_reviews_jsonl", written)
     return reviews

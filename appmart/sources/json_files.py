@@ -1,14 +1,17 @@
 """JSON array and JSON Lines files.
 
 Spark writes JSON Lines natively. A JSON array per file is built on the
-executors: rows are hashed into buckets of bounded size, each bucket's
-objects are gathered and joined into one array text, and every text is
-written as its own file. No bucket holds more than ``records_per_file``
-records, so no task gathers an unbounded group.
+executors: rows are dealt evenly over partitions of bounded size, and each
+partition's objects are joined into one array text, which becomes one file.
+Dealing looks at no key, so copies of one record spread like any other rows,
+and a task that is run again gets the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,34 +28,23 @@ def write_json_array_files(
 ) -> None:
     """Write ``df`` as files that each hold one JSON array of objects; NULLs are written as null.
 
-    Rows are spread over ``ceil(n / records_per_file)`` hash buckets of the
-    ``order_by`` columns and a row id; inside a file the objects follow ``order_by``.
-    ``mode="overwrite"`` replaces earlier output at ``path``.
+    Rows are dealt over ``ceil(n / records_per_file)`` files; inside a file the
+    objects follow ``order_by``. ``mode="overwrite"`` replaces earlier output at ``path``.
     """
-    n_rows = df.count()
-    n_files = max(1, -(-n_rows // records_per_file))
-    columns = df.columns
-    # The row id joins the hash so that repeated keys (copies of one record)
-    # spread over buckets instead of filling one.
-    keyed = df.select(
-        F.pmod(F.xxhash64(*order_by, F.monotonically_increasing_id()), F.lit(n_files)).alias("_bucket"),
-        F.struct(*[F.col(c) for c in order_by]).alias("_order"),
-        F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_WRITE_OPTIONS).alias("_json"),
-    )
-    arrays = keyed.groupBy("_bucket").agg(
-        F.array_sort(F.collect_list(F.struct("_order", "_json"))).alias("_items")
-    )
-    text = arrays.select(
-        F.concat(
-            F.lit("["),
-            F.array_join(F.transform("_items", lambda item: item["_json"]), ",\n"),
-            F.lit("]"),
-        ).alias("value")
-    )
+    n_files = max(1, -(-df.count() // records_per_file))
+
+    # A local function travels to the Python workers by value, with no package import there.
+    def join_objects(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        objects = [text for frame in frames for text in frame["_json"]]
+        if objects:
+            yield pd.DataFrame({"value": ["[" + ",\n".join(objects) + "]"]})
+
     (
-        text.repartition(n_files)
+        df.repartition(n_files)
+        .sortWithinPartitions(*order_by)
+        .select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_WRITE_OPTIONS).alias("_json"))
+        .mapInPandas(join_objects, "value STRING")
         .write.mode(mode)
-        .option("maxRecordsPerFile", 1)
         .option("compression", "none")
         .text(path)
     )

@@ -72,3 +72,23 @@ def test_repeated_keys_spread_over_files(spark, tmp_path):
         with open(path, encoding="utf-8") as f:
             sizes.append(len(json.load(f)))
     assert sum(sizes) == 60 and max(sizes) < 60
+
+
+def test_a_failed_export_leaves_the_earlier_output_current(spark, small):
+    import pytest
+
+    from appmart.session import workspace
+    from appmart.sources import store
+
+    ingest.export_reviews_jsonl(spark, small)
+    folder = workspace(spark, small, ingest.INGEST, "reviews_jsonl")
+    before = store.latest_fresh(spark, folder)
+
+    def fail(path):
+        raise OSError("the disk is full")
+
+    with pytest.raises(OSError):
+        ingest._export(spark, small, "reviews_jsonl", fail)
+    assert store.latest_fresh(spark, folder) == before
+    ingest.export_reviews_jsonl(spark, small)
+    assert store.latest_fresh(spark, folder) != before

@@ -54,6 +54,16 @@ def _warehouse(spark, corrupt):
     return tables, staged
 
 
+def test_the_report_counts_missing_and_unknown_app_keys_as_orphans(spark):
+    tables, staged = _warehouse(spark, corrupt=True)
+    missing = spark.createDataFrame([("r8", None, "d1", 20240101, 3), ("r9", None, "d1", 20240101, 3)],
+                                    tables["fact_reviews"].schema)
+    tables["fact_reviews"] = tables["fact_reviews"].unionByName(missing)
+    (row,) = q.quality_report(tables, staged).where("check_name = 'no_orphan_reviews'").collect()
+    assert row.failures == q.check_no_orphans(tables["fact_reviews"], tables["dim_apps"]).count() == 3
+    assert row.column_name is None and not row.passed
+
+
 def test_every_check_passes_on_clean_tables(spark):
     tables, staged = _warehouse(spark, corrupt=False)
     report = q.quality_report(tables, staged).collect()
