@@ -143,3 +143,11 @@ def test_latest_versions_compaction_keeps_the_result(spark, small):
         assert rows == sorted(map(tuple, again.collect()), key=repr) and len(rows) == want
     finally:
         spark.conf.set("spark.appmart.run.tag", old_tag)
+
+
+def test_rows_of_listed_files_are_not_shuffled(spark):
+    files = spark.createDataFrame([("a",), ("b",)], "source_file STRING").cache()
+    rows = spark.range(10).select(F.lit("a").alias("source_file"), "id")
+    kept = rows.hint("merge").join(listed(files), "source_file", "left_semi")
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 10
