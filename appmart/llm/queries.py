@@ -106,13 +106,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document, with weak candidates where they complete a credential."""
     found = credentials.find_secrets(_table(spark, sf_dir, "documents"))
-    counts = [
-        F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(credentials.KINDS[:3])
-    ]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "row.doc_id",
-        *counts,
+        *[count(k).alias(f"n_{name}") for k, name in enumerate(credentials.KINDS[:3])],
         F.sha2(credentials.spans_as_text(F.col("found")), 256).alias("base_sha256"),
         credentials.spans_as_text(F.col("spans")).alias("spans"),
     )

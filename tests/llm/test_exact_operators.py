@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from appmart.llm import bpe, credentials, decontaminate, fingerprint, ngram_join
+from appmart.llm import bpe, credentials, decontaminate, fingerprint, ngram_join, queries
 
 ODD_TEXTS = [None, "", " \n", "one", "one two", "ONE TWO", "é é é 😀", "x" * 5000, "a " * 3000]
 
@@ -168,6 +168,14 @@ def test_keys_after_an_equals_sign_are_linked(spark):
     assert credentials.redact_secrets(docs).first().text == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\nSTORE=[secret]\n"
 
 
+def test_secrets_are_counted_by_kind_wherever_they_stand(spark, tmp_path):
+    # Secrets made up for the test.
+    texts = {1: "f" * 24 + " token=abcdef " + "0" * 30, 2: "AKIA" + "A" * 16 + " AKIA" + "B" * 16, 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 2), (2, 0, 2, 0), (3, 0, 0, 0)]
+
+
 def test_edited_texts_stay_near_and_other_texts_far(spark, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     rows = {r.doc_id: r for r in fingerprint.edited_likeness(docs).collect()}
