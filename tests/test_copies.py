@@ -45,6 +45,25 @@ def test_copies_with_edits_are_found(spark):
     assert find_copies(frame.limit(0)).count() == 0
 
 
+def test_copies_are_found_among_many_texts_of_the_same_few_words(spark):
+    rng = random.Random(4)
+    vocabulary = [f"{a}{b}" for a in "bcdfgklm" for b in "aeiou"]
+    texts = [rng.sample(vocabulary, 12) for _ in range(1000)]
+    texts += [[*words[1:], "edited"] for words in texts]
+    rows = [(f"r{k:04d}", dt.datetime(2025, 1, 1 + k // 1000), " ".join(words)) for k, words in enumerate(texts)]
+    frame = spark.createDataFrame([(i, str(t), x) for i, t, x in rows], "id string, time string, text string")
+    assert _check(rows, find_copies(frame).collect(), 0.95) >= 950
+
+
+def test_texts_are_computed_once(spark, tmp_path):
+    path = f"{tmp_path}/texts"
+    text = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("a", "1", text), ("b", "2", text)], "id string, time string, text string").write.parquet(path)
+    found = find_copies(spark.read.parquet(path))
+    assert not [file for file in found.inputFiles() if path in file]
+    assert [(r.id, r.copy_of) for r in found.collect()] == [("b", "a")]
+
+
 def test_copied_reviews_name_both_apps(spark, small):
     reviews = {r.review_id: r for r in studies.stg_reviews(spark, small).collect()}
     found = studies.copied_reviews(spark, small)
