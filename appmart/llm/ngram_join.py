@@ -3,15 +3,18 @@
 Documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join never compares all pairs and loses no link:
 
-1. **Keys.** The shingle hashes of a document are dealt into more parts than
+1. **Prefixes.** Two linked sets have so much in common that the shingles of
+   smallest hash in both share a known number. A document whose smallest
+   shingles occur in too few other documents links with nothing and is left out of the next steps.
+2. **Keys.** The shingle hashes of a document are dealt into more parts than
    two linked sets can have differing shingles. Two linked sets then agree in
    whole parts, so the hash of a part is a key that linked documents share. Sets of different size
    meet because a document near the end of a size class also makes the keys
    of the next class.
-2. **Families.** Documents that share a key are joined to the first of them,
+3. **Families.** Documents that share a key are joined to the first of them,
    and connected components of these candidate links make families. A family
    is small unless the corpus holds many versions of one text.
-3. **T-occurrence search** (DivideSkip) inside a family: to link, a document
+4. **T-occurrence search** (DivideSkip) inside a family: to link, a document
    must occur in at least T of the inverted lists of another one's shingles.
    The short lists are merged and counted, the long ones are only probed by
    binary search for documents that the short ones leave possible. Documents
@@ -26,11 +29,11 @@ did not link have to be paired.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appmart.llm.components import connected_components
@@ -224,6 +227,47 @@ def _profiles(docs: DataFrame, id_column: str, text_column: str, width: int) ->
     )
 
 
+def shared_least(size: int, percent: int) -> int:
+    """Shingles that the prefixes of a set of this size and of any linked set have in common at least."""
+    return 1 + -(-percent * size // 100) // 16
+
+
+def prefix_length(size: int, percent: int) -> int:
+    """Number of smallest shingles that make the prefix of a set.
+
+    Linked sets share ``percent`` of the larger one. So of the common
+    shingles, the first ones lie behind at most the rest of either set.
+    """
+    return size - -(-percent * size // 100) + shared_least(size, percent)
+
+
+def _linkable(docs: DataFrame, profiles: DataFrame, text_column: str, width: int, percent: int) -> DataFrame:
+    """The texts whose prefixes have enough in common with those of other sets to link with one."""
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, batch.column(0)):
+                by_digest = {set_digest(s): s[: prefix_length(len(s), percent)]
+                             for s in shingle_sets(part.column(0), width) if len(s)}
+                if by_digest:
+                    owners = np.repeat(np.fromiter(by_digest, np.int64), [len(s) for s in by_digest.values()])
+                    shingles = np.concatenate(list(by_digest.values())).view(np.int64)
+                    yield pa.record_batch([pa.array(shingles), pa.array(owners)], ["shingle", "digest"])
+
+    one_shingle = Window.partitionBy("shingle").orderBy("digest")
+    shared = (
+        docs.select(text_column).mapInArrow(prefixes, "shingle long, digest long")
+        .select("digest", F.lag("digest").over(one_shingle).alias("before"), F.lead("digest").over(one_shingle).alias("after"))
+        .where("before <> digest or after <> digest")
+        .groupBy("digest").agg(F.count(F.lit(1)).alias("n_shared"))
+    )
+    least = F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 16) + 1
+    found = profiles.join(shared, "digest").where(F.col("n_shared") >= least).select("text_hash").distinct()
+    return docs.select(text_column).join(
+        within_reach(stored(found)), F.xxhash64(text_column) == F.col("text_hash"), "left_semi"
+    )
+
+
 def _candidate_links(docs: DataFrame, text_column: str, width: int, percent: int) -> DataFrame:
     """Pairs of set digests that share a key: each set with the first one of its key."""
 
@@ -263,34 +307,47 @@ def _candidate_links(docs: DataFrame, text_column: str, width: int, percent: int
     )
 
 
-def _sets(members: DataFrame, docs: DataFrame, id_column: str, text_column: str, width: int) -> DataFrame:
-    """Add the packed shingle set to ``members`` (id, digest and further columns)."""
-    columns = [c for c in members.columns if c != "id"]
+def _texts(members: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``members`` (id, digest and further columns) with ``text`` instead of the id."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    at = columns.index("digest")
+    return texts.join(within_reach(members), "id").select(*[c for c in members.columns if c != "id"], "text")
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, batch.column(len(columns))):
-                found = shingle_sets(part.column(len(columns)), width)
-                digests = part.column(at).to_pylist()
-                # Where rows repeat an id, only the text that the digest stands for counts.
-                same = [len(s) > 0 and set_digest(s) == d for s, d in zip(found, digests, strict=True)]
-                packed = pa.array([s.tobytes() for s in found], pa.binary())
-                yield pa.record_batch([*part.columns[:-1], packed], [*columns, "shingles"]).filter(pa.array(same))
 
-    kinds = ", ".join(f"{name} {kind}" for name, kind in members.dtypes if name != "id")
-    return texts.join(within_reach(members), "id").select(*columns, "text").mapInArrow(to_sets, f"{kinds}, shingles binary")
+def _to_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Put packed shingle sets in the place of the texts in the last column."""
+    for batch in batches:
+        names = [*batch.schema.names[:-1], "shingles"]
+        for part in slices(batch, batch.column(len(names) - 1)):
+            found = shingle_sets(part.column(len(names) - 1), width)
+            digests = part.column(names.index("digest")).to_pylist()
+            # Where rows repeat an id, only the text that the digest stands for counts.
+            same = [len(s) > 0 and set_digest(s) == d for s, d in zip(found, digests, strict=True)]
+            packed = pa.array([s.tobytes() for s in found], pa.binary())
+            yield pa.record_batch([*part.columns[:-1], packed], names).filter(pa.array(same))
 
 
-def _search(groups: DataFrame, percent: int, *keys: str) -> DataFrame:
-    """Links inside each group of sets; rows with ``side`` 0 are held against all, or against side 1 if there is one."""
+def _sets(texts: DataFrame, width: int) -> DataFrame:
+    """Packed shingle sets instead of the texts."""
+    kinds = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes if name != "text")
+    return texts.mapInArrow(lambda batches: _to_sets(batches, width), f"{kinds}, shingles binary")
+
+
+def _search(groups: DataFrame, percent: int, *keys: str, width: int = 0) -> DataFrame:
+    """Links inside each group of sets; rows with ``side`` 0 are held against all, or against side 1 if there is one.
+
+    With a ``width``, the last column holds texts, which take less room in the shuffle than their sets.
+    """
 
     def search(table: pa.Table) -> pa.Table:
+        if width:
+            sets = list(_to_sets(table.to_batches(), width))
+            if not sets:
+                return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+            table = pa.Table.from_batches(sets)
         table = table.sort_by([("side", "ascending"), ("digest", "ascending")])
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
         side, digest = table["side"].to_numpy(), table["digest"].to_numpy()
-        found = search_links(sets, percent, int((side == 0).sum()) if side[-1] else None)
+        found = search_links(sets, percent, int((side == 0).sum()) if len(side) and side[-1] else None)
         found = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": digest[found[:, 0]], "b": digest[found[:, 1]]})
 
@@ -342,7 +399,8 @@ def near_duplicate_components(
 def _grouped(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
     """The rows of :func:`near_duplicate_components` with ``id`` and a hash of the text."""
     profiles = stored(_profiles(docs, id_column, text_column, width))
-    families = stored(connected_components(_candidate_links(docs, text_column, width, percent)))
+    linkable = _linkable(docs, profiles, text_column, width, percent)
+    families = stored(connected_components(_candidate_links(linkable, text_column, width, percent)))
     # One row stands for all that have the same set.
     chosen = (
         profiles.where("digest is not null and id is not null")
@@ -363,11 +421,11 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, width: int, perc
     )
     members = stored(chosen.join(volume, "family").drop("n_shingles"))
     small = members.where("blocks = 1").select("id", "digest", "family", F.lit(0).alias("side"))
-    links = _search(_sets(small, docs, id_column, text_column, width), percent, "family")
+    links = _search(_texts(small, docs, id_column, text_column), percent, "family", width=width)
     large = members.where("blocks > 1")
     if not large.isEmpty():
         links = links.unionByName(
-            _links_in_large_families(_sets(large, docs, id_column, text_column, width), percent)
+            _links_in_large_families(_sets(_texts(large, docs, id_column, text_column), width), percent)
         )
     components = connected_components(links)
     grouped = profiles.join(components.withColumnRenamed("node", "digest"), "digest", "left").withColumn(

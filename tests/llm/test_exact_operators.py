@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from appmart.llm import bpe, credentials, decontaminate, fingerprint, ngram_join, queries
@@ -65,6 +66,30 @@ def test_near_duplicates_lose_no_link(spark, texts, monkeypatch, width, percent,
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, width, percent)
 
 
+def test_linked_sets_share_enough_of_their_prefixes():
+    rng = np.random.default_rng(5)
+    for percent in (60, 80, 85):
+        for _ in range(3000):
+            common = int(rng.integers(1, 200))
+            more = int(rng.integers(0, common * (100 - percent) // percent + 1))
+            own = int(rng.integers(0, more + 1))
+            values = rng.choice(1 << 40, common + more, replace=False)
+            one, two = values[: common + own], np.append(values[:common], values[common + own :])
+            prefixes = [np.sort(s)[: ngram_join.prefix_length(len(s), percent)] for s in (one, two)]
+            shared = len(np.intersect1d(*prefixes))
+            assert shared >= max(ngram_join.shared_least(len(s), percent) for s in (one, two))
+
+
+def test_only_texts_that_can_have_a_near_duplicate_are_held_against_others(spark):
+    # Texts made up for the test: two versions of one text, and others that share a short passage.
+    text = " ".join(f"w{i}" for i in range(200))
+    others = [" ".join(["a", "passage", "that", "many", "texts", "share", *(f"t{k}x{i}" for i in range(200))]) for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate([text, text + " end", *others])), "doc_id long, text string")
+    profiles = ngram_join._profiles(docs, "doc_id", "text", 5)
+    found = ngram_join._linkable(docs, profiles, "text", 5, 80).collect()
+    assert sorted(r.text for r in found) == sorted([text, text + " end"])
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words"), (None, "a b c d e f"), (None, "alone"), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
