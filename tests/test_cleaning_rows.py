@@ -111,3 +111,13 @@ def test_clean_apps_first_record_of_latest_run(spark):
     assert (a.title, a.developer, a.score, a.ratings, a.installs, a.genre, a.price) == (
         "New", "Unknown", 0.0, 1200, 0, "Unknown", 4.99)
     assert (out[None].title, out[None].ratings, out[None].installs) == ("No id 1", 123, -5)
+
+
+def test_staging_compares_only_reviews_landed_more_than_once(spark):
+    landing = _landing(spark, CASES)
+    staged = staging.first_valid_copies(landing)
+    compared_all = staging.first_valid_copies(landing, broadcast_hashes=0)
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, compared_all.collect()))
+    plan = staged._jdf.queryExecution().optimizedPlan()
+    once, repeated = (plan.children().apply(i).toString() for i in range(2))
+    assert "Window" not in once and "Window" in repeated
