@@ -39,3 +39,12 @@ def test_filter_reaches_the_scan(spark, small):
     plan = _formatted(ingest.search_app_ids(spark, small))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "hit_rank" in pushed
+
+
+def test_partitioned_writes_do_not_sort_rows_by_folder(spark, tmp_path):
+    spark.sql(f"CREATE TABLE by_load (text STRING, load STRING) USING parquet PARTITIONED BY (load) LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO by_load SELECT string(id), string(id % 3) FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE by_load")
+    assert "WriteFiles" in plan and "Sort" not in plan
