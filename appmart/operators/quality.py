@@ -75,16 +75,20 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).select("table_name", "column_name", F.col("failures").cast("long").alias("failures"))
 
 
+def _rows_per_value(table: DataFrame, column: str) -> DataFrame:
+    """The number of rows ``n`` of every non-NULL value, as text."""
+    return (
+        table.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).cast("string").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL values seen on more than one row, per declared pair."""
     frames = []
     for table, column in UNIQUE_RULES:
-        repeated = (
-            tables[table].where(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-        )
+        repeated = _rows_per_value(tables[table], column).where(F.col("n") > 1)
         frames.append(repeated.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                                       "value", "n"))
     return _union(frames)
@@ -137,8 +141,12 @@ def check_dominant_rating(fact: DataFrame, threshold: float = DOMINANT_SHARE) ->
 
 
 def check_no_ghost_rows(fact: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row when the fact holds more distinct review ids than staging."""
-    fact_count = fact.agg(F.count_distinct("review_id").alias("fact_count"))
+    """One row when the fact holds more distinct review ids than staging.
+
+    The fact's ids are counted from the same groups as in :func:`check_unique`,
+    so a report with both tests shuffles them once.
+    """
+    fact_count = _rows_per_value(fact, "review_id").agg(F.count_if(F.col("n") > 0).alias("fact_count"))
     staging_count = staged.agg(F.count_distinct("review_id").alias("staging_count"))
     return fact_count.crossJoin(staging_count).where(F.col("fact_count") > F.col("staging_count"))
 

@@ -89,3 +89,14 @@ def test_every_kind_of_check_fails_on_corrupted_tables(spark):
     assert report[("fact_reviews", "no_orphan_reviews", None)].failures == 1
     assert report[("dim_apps", "accepted_values", "is_paid")].passed
     assert sum(not r.passed for r in report.values()) >= 8
+
+
+def test_ids_of_the_fact_are_shuffled_once_for_both_tests(spark, tmp_path):
+    spark.range(100).selectExpr("string(id % 90) review_id", "string(id) app_key").write.parquet(f"{tmp_path}/fact")
+    fact = spark.read.parquet(f"{tmp_path}/fact")
+    tables = dict.fromkeys(["raw_apps_catalog", "dim_apps", "dim_categories", "dim_date"], spark.range(1).selectExpr(
+        "id appId", "id app_key", "id app_id", "id category_key", "id category_name", "id date_key"))
+    repeated = q.check_unique({**tables, "fact_reviews": fact}).where("table_name = 'fact_reviews'")
+    both = repeated.selectExpr("count(*)").union(q.check_no_ghost_rows(fact, fact.limit(80)).selectExpr("count(*)"))
+    assert [r[0] for r in both.collect()] == [10, 1]
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
